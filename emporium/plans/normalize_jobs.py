@@ -22,7 +22,7 @@ SELECT CAST(row_number() OVER (ORDER BY o) AS BIGINT) AS id, country FROM f
 NORM_CITY_SQL = """
 WITH c AS (SELECT country, min((batch_no, line_no)) AS o FROM customer_feed WHERE country IS NOT NULL GROUP BY 1),
 country AS (SELECT row_number() OVER (ORDER BY o) AS id, country FROM c),
-f AS (SELECT city, arg_min(country, (batch_no, line_no)) AS country, min((batch_no, line_no)) AS o
+f AS (SELECT city, arg_min({'v': country}, (batch_no, line_no)).v AS country, min((batch_no, line_no)) AS o
       FROM customer_feed WHERE city IS NOT NULL GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY f.o) AS BIGINT) AS id, f.city, CAST(country.id AS BIGINT) AS country_id
 FROM f LEFT JOIN country ON f.country = country.country
@@ -31,7 +31,7 @@ FROM f LEFT JOIN country ON f.country = country.country
 NORM_ADDRESS_SQL = """
 WITH c AS (SELECT city, min((batch_no, line_no)) AS o FROM customer_feed WHERE city IS NOT NULL GROUP BY 1),
 city AS (SELECT row_number() OVER (ORDER BY o) AS id, city FROM c),
-f AS (SELECT address, city, arg_min(postal, (batch_no, line_no)) AS postal, min((batch_no, line_no)) AS o
+f AS (SELECT address, city, arg_min({'v': postal}, (batch_no, line_no)).v AS postal, min((batch_no, line_no)) AS o
       FROM customer_feed WHERE address IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2)
 SELECT CAST(row_number() OVER (ORDER BY f.o) AS BIGINT) AS id, f.address, CAST(city.id AS BIGINT) AS city_id,
        f.postal AS postal_code
@@ -44,8 +44,8 @@ SELECT CAST(row_number() OVER (ORDER BY o) AS BIGINT) AS id, supplier AS name FR
 """
 
 NORM_CATEGORY_SQL = """
-SELECT category AS id, arg_min(category_name, (batch_no, line_no)) AS name,
-       arg_min(category_description, (batch_no, line_no)) AS description
+SELECT category AS id, arg_min({'v': category_name}, (batch_no, line_no)).v AS name,
+       arg_min({'v': category_description}, (batch_no, line_no)).v AS description
 FROM product_feed WHERE category IS NOT NULL GROUP BY 1
 """
 

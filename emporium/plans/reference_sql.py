@@ -8,6 +8,7 @@ the code of their queries; this module only gathers them by query name.
 from __future__ import annotations
 
 from emporium.plans import normalize_jobs as nj
+from emporium.plans import quality as q
 
 
 def reference_sql() -> dict[str, str]:
@@ -19,4 +20,9 @@ def reference_sql() -> dict[str, str]:
         "norm_category": nj.NORM_CATEGORY_SQL,
         "norm_orders": nj.NORM_ORDERS_SQL,
         "norm_orderdetail": nj.NORM_ORDERDETAIL_SQL,
+        "feed_quality_report": q.FEED_QUALITY_REPORT_SQL,
+        "orphan_references": q.ORPHAN_REFERENCES_SQL,
+        "first_wins_conflicts": q.FIRST_WINS_CONFLICTS_SQL,
+        "order_header_conflicts": q.ORDER_HEADER_CONFLICTS_SQL,
+        "lateness_by_batch": q.LATENESS_BY_BATCH_SQL,
     }

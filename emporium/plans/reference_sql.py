@@ -8,6 +8,8 @@ the code of their queries; this module only gathers them by query name.
 from __future__ import annotations
 
 from emporium.plans import normalize_jobs as nj
+from emporium.plans import customers as c
+from emporium.plans import products as p
 from emporium.plans import quality as q
 
 
@@ -25,4 +27,8 @@ def reference_sql() -> dict[str, str]:
         "first_wins_conflicts": q.FIRST_WINS_CONFLICTS_SQL,
         "order_header_conflicts": q.ORDER_HEADER_CONFLICTS_SQL,
         "lateness_by_batch": q.LATENESS_BY_BATCH_SQL,
+        "customer_latest_upsert": c.CUSTOMER_LATEST_UPSERT_SQL,
+        "customer_history_scd2": c.CUSTOMER_HISTORY_SCD2_SQL,
+        "product_latest_upsert": p.PRODUCT_LATEST_UPSERT_SQL,
+        "product_rating_summary": p.PRODUCT_RATING_SUMMARY_SQL,
     }

@@ -11,6 +11,7 @@ from emporium.plans import normalize_jobs as nj
 from emporium.plans import customers as c
 from emporium.plans import products as p
 from emporium.plans import quality as q
+from emporium.plans import stock as st
 
 
 def reference_sql() -> dict[str, str]:
@@ -31,4 +32,5 @@ def reference_sql() -> dict[str, str]:
         "customer_history_scd2": c.CUSTOMER_HISTORY_SCD2_SQL,
         "product_latest_upsert": p.PRODUCT_LATEST_UPSERT_SQL,
         "product_rating_summary": p.PRODUCT_RATING_SUMMARY_SQL,
+        "abandoned_carts": st.ABANDONED_CARTS_SQL,
     }

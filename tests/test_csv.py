@@ -37,8 +37,9 @@ def test_text_is_kept_exactly(spark):
     folder = tempfile.mkdtemp(prefix="emporium-csv-")
     write(folder, "o.csv", "order_id,customer_id,product_id,order_date,quantity,total_amount,batch_no,line_no,"
           "received_at\r\n7,007,9, 2023-01-05,1,2.495,0,1,2022-01-03T06:00:00.000000\r\n")
-    with pytest.raises(Exception):
-        read_order_csv(spark, folder).collect()                              # 2.495 does not fit decimal(12,2)
+    row = read_order_csv(spark, folder).first()
+    # Exact decimal rounding: through a binary float 2.495 would become 2.49.
+    assert row.total_amount == Decimal("2.50")
     write(folder, "o.csv", "order_id,customer_id,product_id,order_date,quantity,total_amount,batch_no,line_no,"
           "received_at\r\n7,007,9, 2023-01-05,1,2.50,0,1,2022-01-03T06:00:00.000000\r\n")
     row = read_order_csv(spark, folder).first()

@@ -28,9 +28,14 @@ def _dated(order_feed: DataFrame) -> DataFrame:
 
 
 def approx_customers_by_month(order_feed: DataFrame) -> DataFrame:
-    lines = _dated(order_feed).where(F.col("customer_id").isNotNull())
-    return lines.groupBy(F.year("_day").alias("year"), F.month("_day").alias("month")).agg(
-        F.countDistinct("line_no").alias("lines"),
+    # Copies of a line are identical, so one row per (month, line) keeps each line once; the
+    # exact line count and the customer sketch then share one plain aggregate.  (An exact
+    # distinct next to a sketch would make Spark keep a sketch buffer per month and line.)
+    lines = (_dated(order_feed).where(F.col("customer_id").isNotNull())
+             .select(F.year("_day").alias("year"), F.month("_day").alias("month"), "line_no", "customer_id")
+             .distinct())
+    return lines.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers"))
 
 

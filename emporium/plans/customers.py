@@ -58,8 +58,8 @@ def merge_customer_history(history: DataFrame | None, delivery: DataFrame) -> Da
     """Merge one delivery into stored history: close changed current versions, add new ones.
 
     ``history`` carries the opening row's ``batch_no`` and ``line_no``.  The
-    stored current version is put in front of the delivery's rows, so a row
-    opens a version exactly when it differs from what is current.
+    stored current version is put in front of the delivery's later rows, so a
+    row opens a version exactly when it differs from what is current.
     """
     rows = delivery.select("id", *TRACKED, *ORDER, F.to_date("received_at").alias("_day")).distinct()
     if history is None:
@@ -69,6 +69,11 @@ def merge_customer_history(history: DataFrame | None, delivery: DataFrame) -> Da
     prior = current.select("id", *TRACKED, *ORDER, F.col("startdate").alias("_day"),
                            F.col("version").alias("_base"))
     base = prior.select("id", "_base")
+    # Rows up to the opening row of the current version were merged already; dropping them
+    # makes a replayed delivery change nothing.
+    opened = prior.select("id", F.struct(*ORDER).alias("_opened"))
+    rows = (rows.join(opened, "id", "left")
+            .where(F.col("_opened").isNull() | (F.struct(*ORDER) > F.col("_opened"))).drop("_opened"))
     combined = prior.drop("_base").unionByName(rows)
     fresh = history_from_rows(combined, "id", ORDER, TRACKED, "_day")
     # Renumber so that a customer's stored current version keeps its number.

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from emporium.plans import normalize_jobs as nj
 from emporium.plans import customers as c
+from emporium.plans.loaded_model_sql import loaded_model_sql
 from emporium.plans import products as p
 from emporium.plans import quality as q
 from emporium.plans import stock as st
 
 
 def reference_sql() -> dict[str, str]:
-    return {
+    return {**loaded_model_sql(),
         "norm_country": nj.NORM_COUNTRY_SQL,
         "norm_city": nj.NORM_CITY_SQL,
         "norm_address": nj.NORM_ADDRESS_SQL,

@@ -17,7 +17,7 @@ from emporium.plans.ingest import LoadedModel, loaded_model_from_feeds
 from emporium.plans.warehouse import Warehouse, build_warehouse
 from emporium.session import work_dir
 from emporium.sources.feeds import Feeds
-from emporium.sources.tables import materialize
+from emporium.sources.tables import materialize_many
 
 MODEL_FEEDS = ("customer_feed", "product_feed", "order_feed")
 
@@ -59,6 +59,6 @@ def built_warehouse(spark: SparkSession, feed_dir: str) -> tuple[LoadedModel, Wa
         if wh is None:
             folder = work_dir(spark, "warehouse")
             fresh = build_warehouse(model.tables)
-            wh = Warehouse(**{name: materialize(df, name, folder) for name, df in fresh.tables().items()})
+            wh = Warehouse(**materialize_many(fresh.tables(), folder))
             _warehouses[key] = wh
         return model, wh

@@ -21,6 +21,7 @@ written table then satisfies all operational constraints.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ from emporium.operators.ordering import collapse_copies, first_per_key
 from emporium.plans.normalize import ORDER, Operational, normalize
 from emporium.schemas import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED
 from emporium.sources.feeds import Feeds
-from emporium.sources.tables import materialize
+from emporium.sources.tables import materialize, materialize_many
 from emporium.session import work_dir
 
 QUARANTINE_COLUMNS = ["feed", "line_no", "reason"]
@@ -195,16 +196,23 @@ def loaded_model(customer_feed: DataFrame, product_feed: DataFrame, order_feed:
     """
     spark = customer_feed.sparkSession
     folder = folder or work_dir(spark, "model")
-    customers, rejected_customers = screen_customers(customer_feed)
-    products, rejected_products = screen_products(product_feed)
-    customers = materialize(customers, "screened_customers", folder)
-    products = materialize(products, "screened_products", folder)
+    # Customer and product screening are independent; the customer side runs its own
+    # rounds of jobs, so both are driven side by side.
+    def screened(screen, feed, name):
+        accepted, rejected = screen(feed)
+        return materialize(accepted, name, folder), rejected
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        c_future = pool.submit(screened, screen_customers, customer_feed, "screened_customers")
+        p_future = pool.submit(screened, screen_products, product_feed, "screened_products")
+        customers, rejected_customers = c_future.result()
+        products, rejected_products = p_future.result()
     lines, rejected_lines = screen_lines(order_feed, customers, products)
     quarantine = rejected_customers.unionByName(rejected_products).unionByName(rejected_lines)
-    screened = Screened(customers, products, materialize(lines, "screened_lines", folder),
-                        materialize(quarantine, "quarantine", folder))
+    stored_lines = materialize_many({"screened_lines": lines, "quarantine": quarantine}, folder)
+    screened = Screened(customers, products, stored_lines["screened_lines"], stored_lines["quarantine"])
     built = normalize(screened.customers, screened.products, screened.lines)
-    stored = Operational(**{name: materialize(df, name, folder) for name, df in built.tables().items()})
+    stored = Operational(**materialize_many(built.tables(), folder))
     return LoadedModel(stored, screened.quarantine, screened)
 
 

@@ -202,6 +202,13 @@ SELECT CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month, count
        avg(products) AS avg_products, avg(units) AS avg_units, avg(CAST(sales AS DOUBLE)) AS avg_sales,
        max(products) AS max_products FROM o GROUP BY 1, 2"""
 
+QUARANTINE_SUMMARY_SQL = LOADED_MODEL + """,
+sizes AS (SELECT 'customer_feed' AS feed, count(*) AS n FROM customer_feed
+          UNION ALL SELECT 'product_feed', count(*) FROM product_feed
+          UNION ALL SELECT 'order_feed', count(*) FROM order_feed)
+SELECT q.feed, q.reason, count(*) AS rejected_rows, count(*) / any_value(sizes.n) AS share_of_feed
+FROM quarantine q JOIN sizes USING (feed) GROUP BY 1, 2"""
+
 
 def loaded_model_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -216,4 +223,5 @@ def loaded_model_sql() -> dict[str, str]:
         "sales_by_country": SALES_BY_COUNTRY_SQL, "sales_by_supplier": SALES_BY_SUPPLIER_SQL,
         "customer_rfm": CUSTOMER_RFM_SQL, "top_customers": TOP_CUSTOMERS_SQL,
         "cohort_retention": COHORT_RETENTION_SQL, "basket_size_by_month": BASKET_SIZE_BY_MONTH_SQL,
+        "quarantine_summary": QUARANTINE_SUMMARY_SQL,
     }

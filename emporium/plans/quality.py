@@ -181,6 +181,24 @@ def lateness_by_batch_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return lateness_by_batch(Feeds(spark, feed_dir).orders)
 
 
+# --- what screening rejected ----------------------------------------------------------------
+
+def quarantine_summary(quarantine: DataFrame, feeds: Feeds) -> DataFrame:
+    """Rejected rows per feed and reason, with their share of the feed's rows."""
+    sizes = (feeds.customers.select(F.lit("customer_feed").alias("feed"))
+             .unionByName(feeds.products.select(F.lit("product_feed").alias("feed")))
+             .unionByName(feeds.orders.select(F.lit("order_feed").alias("feed")))
+             .groupBy("feed").agg(F.count(F.lit(1)).alias("_feed_rows")))
+    counts = quarantine.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    return counts.join(sizes, "feed").select(
+        "feed", "reason", "rejected_rows", (F.col("rejected_rows") / F.col("_feed_rows")).alias("share_of_feed"))
+
+
+def quarantine_summary_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from emporium.plans.built import built_model
+    return quarantine_summary(built_model(spark, feed_dir).quarantine, Feeds(spark, feed_dir))
+
+
 # DuckDB reference SQL over the raw feeds.
 VALID_DATE_SQL = "(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') " \
                  "THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END)"

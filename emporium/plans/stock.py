@@ -81,8 +81,13 @@ def abandoned_carts(feeds: Feeds, days: int = 7) -> DataFrame:
                .where(F.col("order_day").isNotNull() & F.col("customer_id").isNotNull()
                       & F.col("product_id").isNotNull())
                .distinct())
-    bought = (cart_products.join(ordered, ["customer_id", "product_id"])
-              .where(F.col("order_day").between(F.col("creation_date"), F.date_add("creation_date", days)))
+    # The window is a fixed number of days, so the range condition becomes an equi-join on
+    # (customer, product, day) over the window's days: linear in the rows, never a per-key
+    # product of carts and orders.
+    window_days = cart_products.select(
+        "cart_id", "customer_id", "product_id",
+        F.explode(F.sequence(F.col("creation_date"), F.date_add("creation_date", days))).alias("order_day"))
+    bought = (window_days.join(ordered, ["customer_id", "product_id", "order_day"], "left_semi")
               .select("cart_id").distinct())
     return (carts.join(summary, "cart_id").join(bought, "cart_id", "left_anti")
             .select("cart_id", "customer_id", "creation_date", "lines", "units",

@@ -151,3 +151,8 @@ WAREHOUSE = {
 
 # Dimensions before facts.
 WAREHOUSE_TABLES = ["dim_customer", "dim_product", "dim_time", "dim_order", "fact_sales", "fact_payment"]
+
+# Write order in waves: tables of one wave do not refer to each other.
+INGEST_WAVES = [["country", "supplier", "category"], ["city"], ["address"], ["customer", "product"], ["orders"],
+                ["orderdetail"]]
+WAREHOUSE_WAVES = [["dim_customer", "dim_product", "dim_time", "dim_order"], ["fact_sales", "fact_payment"]]

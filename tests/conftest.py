@@ -1,11 +1,8 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from emporium.session import build_session  # noqa: E402
+from emporium.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +13,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
-    root = os.environ["TEST_DATA_DIR"]
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, ANSI arithmetic (overflow
 # raises instead of wrapping), adaptive execution for runtime re-planning,
-# partition coalescing and skew-join splitting.
+# partition coalescing and skew-join splitting.  On a cluster, size
+# ``shuffle_partitions`` to the data (adaptive execution coalesces small ones).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -17,6 +18,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (de-duplication keys, first line per pair) grows with the
+    # number of keys, so it lives in RocksDB off the JVM heap, checkpointed
+    # incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import iso_date
-from emporium.operators.ordering import first_per_key
+from emporium.operators.ordering import first_per_key, last_per_key
 from emporium.operators.upsert import upsert_latest
 from emporium.sources.feeds import Feeds
 
@@ -55,6 +55,55 @@ def product_rating_summary_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return rating_summary(Feeds(spark, feed_dir).reviews)
 
 
+def supplier_price_drift(product_feed: DataFrame) -> DataFrame:
+    """Per supplier (as named on each product's latest row): how far prices moved from the first price.
+
+    Per product id, drift = last price - first price over its rows in feed order
+    (rows with a null price skipped).  Per supplier: products, products whose price
+    changed, the mean and the largest absolute drift.
+    """
+    priced = product_feed.where(F.col("price").isNotNull())
+    first = first_per_key(priced, ["id"], ORDER, ["price"]).select("id", F.col("price").alias("_first"))
+    last = last_per_key(priced, ["id"], ORDER, ["price", "supplier"]).select(
+        "id", "supplier", F.col("price").alias("_last"))
+    drift = first.join(last, "id").withColumn("_drift", F.col("_last") - F.col("_first"))
+    return (drift.where(F.col("supplier").isNotNull()).groupBy("supplier").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(F.col("_drift") != 0).alias("changed_products"),
+        F.avg(F.abs("_drift")).cast("double").alias("mean_abs_drift"),
+        F.max(F.abs("_drift")).alias("max_abs_drift")))
+
+
+def review_response_time(review_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Per product: days from a customer's first order of it to their review of it.
+
+    Reviews count once per review id and need a valid review date; orders count
+    from their first valid order date per (customer, product), computed before the
+    join, so the join sees one order row per pair.  Reviews before any order are
+    not matched.
+    """
+    reviews = (review_feed.select("review_id", "product_id", "customer_id", iso_date("review_date").alias("day"))
+               .distinct().where(F.col("day").isNotNull() & F.col("customer_id").isNotNull()))
+    first_order = (order_feed.select("customer_id", "product_id", iso_date("order_date").alias("order_day"))
+                   .where(F.col("order_day").isNotNull()).groupBy("customer_id", "product_id")
+                   .agg(F.min("order_day").alias("first_order_day")))
+    matched = (reviews.join(first_order, ["customer_id", "product_id"])
+               .withColumn("days", F.datediff("day", "first_order_day"))
+               .where(F.col("days") >= 0))
+    return matched.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("days").cast("double").alias("avg_days"),
+        F.min("days").alias("min_days"), F.max("days").alias("max_days"))
+
+
+def supplier_price_drift_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return supplier_price_drift(Feeds(spark, feed_dir).products)
+
+
+def review_response_time_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feeds = Feeds(spark, feed_dir)
+    return review_response_time(feeds.reviews, feeds.orders)
+
+
 # DuckDB reference SQL over the raw feeds.
 PRODUCT_LATEST_UPSERT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM product_feed),
@@ -81,3 +130,28 @@ SELECT product_id, CAST(count(*) AS BIGINT) AS reviews, avg(rating) AS avg_ratin
                 THEN CAST(try_strptime(review_date, '%Y-%m-%d') AS DATE) END) AS last_review_date
 FROM (SELECT DISTINCT * FROM review_feed) WHERE rating BETWEEN 1 AND 5 GROUP BY product_id
 """
+
+SUPPLIER_PRICE_DRIFT_SQL = """
+WITH p AS (SELECT * FROM product_feed WHERE price IS NOT NULL),
+d AS (SELECT id, arg_max({'s': supplier}, (batch_no, line_no)).s AS supplier,
+             arg_max(price, (batch_no, line_no)) - arg_min(price, (batch_no, line_no)) AS drift
+      FROM p GROUP BY id)
+SELECT supplier, count(*) AS products, count(*) FILTER (WHERE drift <> 0) AS changed_products,
+       avg(abs(drift)) AS mean_abs_drift, max(abs(drift)) AS max_abs_drift
+FROM d WHERE supplier IS NOT NULL GROUP BY supplier
+"""
+
+REVIEW_RESPONSE_TIME_SQL = """
+WITH r AS (SELECT DISTINCT review_id, product_id, customer_id,
+             CASE WHEN regexp_full_match(review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(review_date, '%Y-%m-%d') AS DATE) END AS day FROM review_feed),
+o AS (SELECT customer_id, product_id, min(d) AS first_day FROM (
+        SELECT customer_id, product_id,
+               CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                    THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS d FROM order_feed)
+      WHERE d IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT r.product_id, CAST(r.day - o.first_day AS INT) AS days FROM r JOIN o USING (customer_id, product_id)
+      WHERE r.day IS NOT NULL AND r.customer_id IS NOT NULL AND r.day >= o.first_day)
+SELECT product_id, count(*) AS reviews, avg(days) AS avg_days, min(days) AS min_days, max(days) AS max_days
+FROM m GROUP BY product_id
+"""

@@ -33,5 +33,7 @@ def reference_sql() -> dict[str, str]:
         "customer_history_scd2": c.CUSTOMER_HISTORY_SCD2_SQL,
         "product_latest_upsert": p.PRODUCT_LATEST_UPSERT_SQL,
         "product_rating_summary": p.PRODUCT_RATING_SUMMARY_SQL,
+        "supplier_price_drift": p.SUPPLIER_PRICE_DRIFT_SQL,
+        "review_response_time": p.REVIEW_RESPONSE_TIME_SQL,
         "abandoned_carts": st.ABANDONED_CARTS_SQL,
     }

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.ordering import last_per_key
+from emporium.operators.sequence import neighbour_values, running_sum
 
 
 def upsert_latest(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str],
@@ -34,24 +35,25 @@ def changes(rows: DataFrame, key: str, order: Sequence[str], tracked: Sequence[s
 
     The current version of a history always equals the previous row's tracked
     values (a row either repeats it or opens a new version), so comparing with
-    the previous row is exactly "differs from the current version".
+    the previous row is exactly "differs from the current version".  The
+    previous row comes from a bucketed scan, so a key with very many rows is
+    spread over tasks.
     """
-    w = Window.partitionBy(key).orderBy(*order)
+    prev = neighbour_values(rows, key, order, tracked, "_prev_")
     same = F.lit(True)
     for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.lag(F.lit(1)).over(w).isNull()
-    return rows.withColumn("_opens", first | ~same)
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    opens = ~F.col("_prev_exists") | ~same
+    return prev.withColumn("_opens", opens).drop(*[f"_prev_{c}" for c in tracked], "_prev_exists")
 
 
 def history_from_rows(rows: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str],
                       start_col: str, first_version: int = 1) -> DataFrame:
     """Type-2 versions (version, tracked values, start, end, current) from ordered rows."""
-    flagged = changes(rows, key, order, tracked).where("_opens")
-    w = Window.partitionBy(key).orderBy(*order)
-    versions = flagged.select(
-        key, *order, *tracked, F.col(start_col).alias("startdate"),
-        (F.row_number().over(w) + F.lit(first_version - 1)).cast("int").alias("version"))
-    nxt = Window.partitionBy(key).orderBy("version")
-    return versions.withColumn("enddate", F.lead("startdate").over(nxt)).withColumn(
-        "iscurrent", F.col("enddate").isNull() & F.lead("version").over(nxt).isNull())
+    opening = (changes(rows, key, order, tracked).where("_opens")
+               .select(key, *order, *tracked, F.col(start_col).alias("startdate"), F.lit(1).alias("_one")))
+    numbered = running_sum(opening, key, order, "_one", "_n").withColumn(
+        "version", (F.col("_n") + F.lit(first_version - 1)).cast("int")).drop("_one", "_n")
+    ends = neighbour_values(numbered, key, order, ["startdate"], "_next_", following=True)
+    return ends.select(key, *order, *tracked, "startdate", "version",
+                       F.col("_next_startdate").alias("enddate"), (~F.col("_next_exists")).alias("iscurrent"))

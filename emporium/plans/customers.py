@@ -59,7 +59,8 @@ def merge_customer_history(history: DataFrame | None, delivery: DataFrame) -> Da
 
     ``history`` carries the opening row's ``batch_no`` and ``line_no``.  The
     stored current version is put in front of the delivery's later rows, so a
-    row opens a version exactly when it differs from what is current.
+    row opens a version exactly when it differs from what is current.  The
+    result is meant to be stored before the next delivery is merged.
     """
     rows = delivery.select("id", *TRACKED, *ORDER, F.to_date("received_at").alias("_day")).distinct()
     if history is None:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import iso_date
 from emporium.operators.ordering import first_per_key, last_per_key
+from emporium.operators.sequence import neighbour_values
 from emporium.operators.upsert import upsert_latest
 from emporium.sources.feeds import Feeds
 
@@ -23,10 +24,9 @@ def product_master_upsert(master: DataFrame | None, delivery: DataFrame) -> Data
 def price_history(product_feed: DataFrame) -> DataFrame:
     """Per id: the first price and how often the price changed from one row to the next."""
     rows = product_feed.select("id", "price", *ORDER).distinct()
-    w = Window.partitionBy("id").orderBy(*ORDER)
-    changed = F.when(F.lag(F.lit(1)).over(w).isNotNull() & ~F.col("price").eqNullSafe(F.lag("price").over(w)),
-                     1).otherwise(0)
-    flagged = rows.withColumn("_changed", changed)
+    prev = neighbour_values(rows, "id", ORDER, ["price"], "_prev_")
+    flagged = prev.withColumn("_changed", F.when(
+        F.col("_prev_exists") & ~F.col("price").eqNullSafe(F.col("_prev_price")), 1).otherwise(0))
     firsts = first_per_key(rows, ["id"], ORDER, ["price"]).select("id", F.col("price").alias("first_price"))
     changes = flagged.groupBy("id").agg(F.sum("_changed").cast("bigint").alias("price_changes"))
     return firsts.join(changes, "id")

@@ -4,7 +4,9 @@ from emporium.operators.integrity import check_tables
 from emporium.plans.customers import (customer_history, customer_latest, customer_master_upsert,
                                       merge_customer_history)
 from emporium.schemas import OPERATIONAL
+from emporium.session import work_dir
 from emporium.sources.feeds import Feeds
+from emporium.sources.tables import materialize
 
 
 def rows(df):
@@ -20,6 +22,10 @@ def test_delivery_by_delivery_upserts_equal_one_run(spark, sf0001):
         delivery = feed.where(F.col("batch_no").isin(group))
         master, seen = customer_master_upsert(master, seen, delivery)
         history = merge_customer_history(history, delivery)
+        # Each delivery's result is stored, as the job keeps its master and history tables.
+        folder = work_dir(spark, "test-masters")
+        master, seen = materialize(master, "master", folder), materialize(seen, "seen", folder)
+        history = materialize(history, "history", folder)
     once_master, once_seen = customer_master_upsert(None, None, feed)
     assert rows(customer_latest(master, seen)) == rows(customer_latest(once_master, once_seen))
     stepwise = history.select("id", "version", "email", "startdate", "enddate", "iscurrent")

@@ -87,3 +87,47 @@ def check_tables(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def check_new_rows(new: Mapping[str, DataFrame], stored: Mapping[str, DataFrame],
+                   specs: Mapping[str, TableSpec]) -> DataFrame:
+    """Constraint violations caused by ``new`` rows appended to already valid ``stored`` tables.
+
+    Stored rows were checked when they were written, so only the new rows are
+    scanned whole; stored tables contribute just their key columns (pruned at
+    the scan).  Counts are of offending new rows.
+    """
+    parts = []
+    for name, df in new.items():
+        spec = specs[name]
+        old = stored.get(name)
+        if spec.required:
+            parts.append(check_not_null(df, name, spec.required))
+        for cols, label in [(spec.primary_key, "primary_key")] + [(u, "unique:" + "+".join(u)) for u in spec.unique]:
+            present = df
+            for c in cols:
+                present = present.where(F.col(c).isNotNull())
+            within = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1").agg(
+                F.sum("n").alias("n"))
+            parts.append(_result(within.where("n > 0"), name, label))
+            if old is not None:
+                clash = present.join(old.select(*cols).distinct(), list(cols), "left_semi").agg(
+                    F.count(F.lit(1)).alias("n")).where("n > 0")
+                parts.append(_result(clash, name, label))
+        for fk in spec.foreign_keys:
+            parents = []
+            if fk.parent in new:
+                parents.append(new[fk.parent].select(F.col(fk.parent_column).alias("_k")))
+            if fk.parent in stored:
+                parents.append(stored[fk.parent].select(F.col(fk.parent_column).alias("_k")))
+            if not parents:
+                continue
+            keys = parents[0]
+            for extra in parents[1:]:
+                keys = keys.unionByName(extra)
+            parts.append(check_foreign_key(df, name, fk, keys.withColumnRenamed("_k", fk.parent_column)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name", "constraint_name").agg(F.sum("offending_rows").cast("bigint").alias(
+        "offending_rows"))

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from emporium.operators.integrity import check_tables
+from emporium.operators.integrity import check_new_rows, check_tables
 from emporium.plans.customers import (customer_history, customer_latest, customer_master_upsert,
                                       merge_customer_history)
 from emporium.schemas import OPERATIONAL
@@ -42,3 +42,17 @@ def test_injected_faults_are_found(spark):
            for r in check_tables({"country": country, "city": city}, OPERATIONAL).collect()}
     assert got == {("country", "not_null:country"): 1, ("country", "primary_key"): 2,
                    ("country", "unique:country"): 2, ("city", "foreign_key:country_id"): 1}
+
+
+def test_new_rows_are_checked_against_stored_keys(spark):
+    # Made-up rows: stored countries 1, 2; new rows repeat id 2, repeat a stored name, and a new
+    # city points at a country that exists nowhere.
+    stored = {"country": spark.createDataFrame([(1, "A"), (2, "B")], "id long, country string"),
+              "city": spark.createDataFrame([(1, "X", 1)], "id long, city string, country_id long")}
+    new = {"country": spark.createDataFrame([(2, "C"), (3, "A"), (4, "D")], "id long, country string"),
+           "city": spark.createDataFrame([(2, "Y", 4), (3, "Z", 9), (1, "W", 1)],
+                                         "id long, city string, country_id long")}
+    got = {(r.table_name, r.constraint_name): r.offending_rows
+           for r in check_new_rows(new, stored, OPERATIONAL).collect()}
+    assert got == {("country", "primary_key"): 1, ("country", "unique:country"): 1,
+                   ("city", "foreign_key:country_id"): 1, ("city", "primary_key"): 1}

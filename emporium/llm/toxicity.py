@@ -91,8 +91,8 @@ def _train(x: np.ndarray, y: np.ndarray, swapped: np.ndarray, penalty: float) ->
     swapped = np.hstack([swapped, np.zeros((len(swapped), 1), np.float32)])
     share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)).astype(np.float32)
     weights, mean, square = np.zeros(x.shape[1], np.float32), 0.0, 0.0
-    for step in range(1, 401):
-        gradient = x.T @ (share * (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - y)) + 1e-4 * weights
+    for step in range(1, 801):
+        gradient = x.T @ (share * (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - y)) + 1e-5 * weights
         if len(swapped):
             gradient += penalty * 2 / len(swapped) * (swapped.T @ (swapped @ weights))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2

@@ -36,6 +36,13 @@ def _over_following(array: Column, count: int, combine) -> Column:
     return F.transform(starts, lambda x, i: combine(x, *[F.get(array, i + j) for j in range(1, count)]))
 
 
+def _whole_windows(hashes: Column, size: int) -> Column:
+    """A mark for every window of ``size`` words, by the hash of all its words."""
+    grams = hashes if size == 1 else _over_following(hashes, size, F.xxhash64)
+    return F.transform(grams, lambda x, i: F.struct(i.alias("start"), F.lit(1).alias("run"), F.lit(size).alias("size"),
+                                                    x.alias("fp")))
+
+
 def fingerprints(rows: DataFrame, short: list[int]) -> DataFrame:
     """Add ``marks``: fingerprints of the array column ``words``, each with the windows that keep it.
 
@@ -56,10 +63,7 @@ def fingerprints(rows: DataFrame, short: list[int]) -> DataFrame:
         x["start"].alias("start"),
         (F.coalesce(F.get("changes", i + 1)["start"], F.size("kept")) - x["start"]).alias("run"),
         F.lit(WINDOW_WORDS).alias("size"), x["fp"].alias("fp")))]
-    for size in short:
-        grams = F.col("hashes") if size == 1 else _over_following(F.col("hashes"), size, F.xxhash64)
-        marks.append(F.transform(grams, lambda x, i, size=size: F.struct(
-            i.alias("start"), F.lit(1).alias("run"), F.lit(size).alias("size"), x.alias("fp"))))
+    marks += [_whole_windows(F.col("hashes"), size) for size in short]
     return rows.withColumn("marks", F.concat(*marks)).drop("hashes", "kgrams", "kept", "changes")
 
 

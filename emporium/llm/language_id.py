@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.batches import add_text_columns, bounded_sample, fold, read_table
@@ -84,6 +84,13 @@ def _shares(counts: DataFrame, key: str, totals: dict[str, int], languages: list
     return found
 
 
+def _ngrams(padded: Column, length: int) -> Column:
+    """All n-grams of a word with a blank at either end."""
+    starts = F.sequence(F.lit(1), F.length(padded) - length + 1)
+    return F.when(F.length(padded) >= length, F.transform(starts, lambda i: F.substring(padded, i, F.lit(length)))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
         sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn a model from texts whose language is known; rows without text or language teach nothing.
@@ -97,11 +104,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
              .where("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).cache())
     totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
-    padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
-    pieces = F.flatten(F.array(*[
-        F.when(F.length("word") + 2 >= n, F.transform(F.sequence(F.lit(1), F.length("word") + 3 - n),
-                                                      lambda i, n=n: F.substring(padded, i, F.lit(n))))
-        .otherwise(F.array().cast("array<string>")) for n in NGRAM_LENGTHS]))
+    pieces = F.flatten(F.array(*[_ngrams(F.concat(F.lit(" "), F.col("word"), F.lit(" ")), n) for n in NGRAM_LENGTHS]))
     ngrams = (words.select("lang", "n", F.explode(pieces).alias("ngram")).where("ngram != ' '")
               .groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
 

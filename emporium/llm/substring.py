@@ -136,7 +136,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     nor rows with the same id take words from one another.
     """
     block = (window_words + 1) // 2
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     added = {"n_words": "bigint", "n_removed": "bigint", "kept_sha256": "string"}
     others = drop_columns(docs, [text_col, *added])
     dealt = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(parts)).cast("int").alias("chunk"),

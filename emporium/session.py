@@ -47,8 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared file system folder and
-    is used as is.  A local temporary folder is only chosen when nothing is
-    configured, as in tests and single-machine runs.
+    is used as is, and must be set.  A local temporary folder is only chosen
+    when nothing is configured and the session runs in one process.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +56,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="emporium-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

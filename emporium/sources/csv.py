@@ -72,6 +72,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
     for header, files in groups.items():
         text_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
         raw = (spark.read.schema(text_schema).option("header", True).option("multiLine", True)
+               .option("lineSep", "\r\n")
                .option("escape", '"').option("quote", '"').option("mode", "FAILFAST")
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(files))
         named = raw.select(*[F.col(f"_c{i}").alias(name) for i, name in enumerate(header)])

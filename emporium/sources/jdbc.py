@@ -17,9 +17,9 @@ def read_table(spark: SparkSession, url: str, table: str, key: str = "id", parti
     props = dict(properties or {})
     bounds = (spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
                               properties=props).first())
-    if bounds is None or bounds["LO"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=key, lowerBound=int(bounds["LO"]), upperBound=int(bounds["HI"]) + 1,
+    return spark.read.jdbc(url, table, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
                            numPartitions=partitions, properties=props)
 
 

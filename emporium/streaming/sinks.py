@@ -8,24 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<n>``, overwriting it."""
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written below ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
+
+
+def batch_folder_writer(path: str, partition: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<n>``, overwriting it.
+
+    With ``partition``, rows are dealt by that column first, so that each of
+    its values gets one file per batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        rows = (batch.repartition(partition).write.partitionBy(partition) if partition else batch.write)
+        rows.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All rows written by :func:`batch_folder_writer` (empty when nothing was written)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p) or len(fs.listStatus(p)) == 0:
+    if not folder_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path).drop("batch_id")
-    return df.select(*[F.col(f.name) for f in schema.fields]) if schema is not None else df
+    if schema is None:
+        return spark.read.parquet(path).drop("batch_id")
+    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
 
 
 class VersionedTable:

@@ -8,8 +8,9 @@ rejected feed row one reason, the first that applies:
   ``missing`` when any feed column is null or blank, ``bad_date`` when a
   customer's birth or creation date is not a real ``yyyy-MM-dd`` day, and
   ``duplicate`` when an earlier accepted candidate already holds its email or
-  phone (customers) or its name (products), or when its category id first
-  appears after another category id whose first name is the same;
+  phone (customers) or its name (products), or when its category id is
+  refused: it first appears after another category id whose first name is the
+  same, or its first acceptable candidate has another stored category's name;
 * order lines are ``missing`` when a column is null, ``bad_date`` for an
   invalid order date, ``unknown_ref`` when their customer or product was not
   accepted, and ``conflict`` when customer, date or amount differ from the
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 
 from emporium.functions import is_missing, iso_date
 from emporium.operators.first_wins import accept_first_unique
+from emporium.operators.integrity import ConstraintViolation, check_tables
 from emporium.operators.ordering import collapse_copies, first_per_key
-from emporium.plans.normalize import ORDER, Operational, normalize
-from emporium.schemas import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED
+from emporium.plans.normalize import (ORDER, Operational, address_table, category_table, city_table, country_table,
+                                      customer_table, orderdetail_table, orders_table, product_table, supplier_table)
+from emporium.schemas import CUSTOMER_FEED, OPERATIONAL, ORDER_FEED, PRODUCT_FEED
 from emporium.sources.feeds import Feeds
 from emporium.sources.tables import materialize, materialize_many
 from emporium.session import work_dir
@@ -119,6 +122,54 @@ def duplicate_categories(product_feed: DataFrame) -> DataFrame:
             .select("category", F.lit(True).alias("_dup_category")))
 
 
+def decide_products(checked: DataFrame, stored: DataFrame | None = None,
+                    refused: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Give candidates without a ``reason`` one where their name or their category's name is taken.
+
+    The first candidate in feed order holds a product name.  A category is
+    named by its first accepted product and refused if an earlier one, or one of
+    the ``stored`` categories (``id, name``), has that name.  Refusing it frees
+    its product names for later candidates, so each round refuses only those
+    categories that come before any freed name and decides anew.  Returns the
+    candidates and the refused categories (column ``category``), which include
+    those of ``refused``.
+    """
+    spark = checked.sparkSession
+    place = F.struct(*ORDER)
+    folder, rounds = work_dir(spark, "categories"), 0
+    refused = spark.createDataFrame([], "category bigint") if refused is None else refused.select("category")
+    while True:
+        candidates = checked.where(F.col("reason").isNull()).join(refused, "category", "left_anti")
+        holders = first_per_key(candidates, ["name"], ORDER, ["category", "category_name"])
+        claims = first_per_key(holders, ["category"], ORDER, ["category_name"]).select(
+            "category", "category_name", place.alias("_at"))
+        if stored is not None:
+            taken = stored.select(F.col("name").alias("category_name"), F.lit(True).alias("_taken"))
+            claims = claims.join(stored.select(F.col("id").alias("category")), "category", "left_anti").join(
+                taken, "category_name", "left")
+        else:
+            claims = claims.withColumn("_taken", F.lit(None).cast("boolean"))
+        earliest = claims.groupBy("category_name").agg(F.min("_at").alias("_earliest"))
+        losers = claims.join(earliest, "category_name").where(F.col("_taken") | (F.col("_at") > F.col("_earliest")))
+        losers = materialize(losers.select("category", "_at"), f"losers{rounds}", folder)
+        if losers.isEmpty():
+            break
+        held = holders.join(losers.select("category"), "category", "left_semi").select("name", place.alias("_held"))
+        freed = candidates.join(held, "name").where(place > F.col("_held")).agg(F.min(place)).first()[0]
+        certain = losers
+        if freed is not None:
+            certain = losers.where(F.col("_at") < F.struct(F.lit(freed[0]).cast("int"), F.lit(freed[1]).cast("bigint")))
+        refused = materialize(refused.unionByName(certain.select("category")), f"refused{rounds}", folder)
+        rounds += 1
+    first_by_name = holders.select("name", place.alias("_first"))
+    known = refused.distinct().withColumn("_refused", F.lit(True))
+    decided = (checked.join(known, "category", "left").join(first_by_name, "name", "left")
+               .withColumn("reason", F.when(F.col("reason").isNotNull(), F.col("reason"))
+                           .when(F.col("_refused") | (place != F.col("_first")), F.lit("duplicate")))
+               .drop("_first", "_refused"))
+    return decided, refused
+
+
 def screen_products(product_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     candidates, repeats = _split_candidates(product_feed, "product_feed")
     dup_categories = duplicate_categories(product_feed)
@@ -127,13 +178,7 @@ def screen_products(product_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
                    (_any_missing(PRODUCT_FEED), "missing"),
                    (F.coalesce(F.col("_dup_category"), F.lit(False)), "duplicate")))
                .drop("_dup_category"))
-    valid = checked.where(F.col("reason").isNull())
-    first_by_name = first_per_key(valid, ["name"], ORDER).select(
-        "name", F.struct(*ORDER).alias("_first"))
-    decided = (checked.join(first_by_name, "name", "left")
-               .withColumn("reason", F.when(F.col("reason").isNotNull(), F.col("reason"))
-                           .when(F.struct(*ORDER) != F.col("_first"), F.lit("duplicate")))
-               .drop("_first"))
+    decided, _ = decide_products(materialize(checked, "product_checked"))
     accepted = decided.where(F.col("reason").isNull()).select(*PRODUCT_FEED.fieldNames())
     rejected = decided.where(F.col("reason").isNotNull()).select(
         F.lit("product_feed").alias("feed"), "line_no", "reason")
@@ -186,6 +231,26 @@ class LoadedModel:
     screened: Screened
 
 
+def write_tables(customers: DataFrame, products: DataFrame, lines: DataFrame, folder: str) -> Operational:
+    """Write the nine tables of accepted rows, parents first; children take their ids from the written parents.
+
+    Raises :class:`ConstraintViolation` if the written tables break a constraint.
+    """
+    t = materialize_many({"country": country_table(customers), "supplier": supplier_table(products),
+                          "category": category_table(products)}, folder)
+    t["city"] = materialize(city_table(customers, t["country"]), "city", folder)
+    t["address"] = materialize(address_table(customers, t["city"]), "address", folder)
+    addresses = t["address"].join(t["city"].select(F.col("id").alias("city_id"), "city"), "city_id")
+    t |= materialize_many({"customer": customer_table(customers, addresses),
+                           "product": product_table(products, t["supplier"])}, folder)
+    t["orders"] = materialize(orders_table(lines), "orders", folder)
+    t["orderdetail"] = materialize(orderdetail_table(lines), "orderdetail", folder)
+    found = check_tables(t, OPERATIONAL).collect()
+    if found:
+        raise ConstraintViolation(found)
+    return Operational(**t)
+
+
 def loaded_model(customer_feed: DataFrame, product_feed: DataFrame, order_feed: DataFrame,
                  folder: str | None = None) -> LoadedModel:
     """Screen the feeds and build the nine tables, storing each result once below ``folder``.
@@ -211,8 +276,7 @@ def loaded_model(customer_feed: DataFrame, product_feed: DataFrame, order_feed:
     quarantine = rejected_customers.unionByName(rejected_products).unionByName(rejected_lines)
     stored_lines = materialize_many({"screened_lines": lines, "quarantine": quarantine}, folder)
     screened = Screened(customers, products, stored_lines["screened_lines"], stored_lines["quarantine"])
-    built = normalize(screened.customers, screened.products, screened.lines)
-    stored = Operational(**materialize_many(built.tables(), folder))
+    stored = write_tables(screened.customers, screened.products, screened.lines, folder)
     return LoadedModel(stored, screened.quarantine, screened)
 
 

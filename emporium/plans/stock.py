@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import iso_date, round_whole
+from emporium.operators.integrity import ConstraintViolation, check_new_rows
 from emporium.operators.ordering import last_per_key
 from emporium.plans.built import built_model, built_warehouse
+from emporium.schemas import OPERATIONAL
+from emporium.session import work_dir
 from emporium.sources.feeds import Feeds
+from emporium.sources.store import TableStore
+from emporium.sources.tables import materialize
 
 
 def _ids(table: DataFrame, name: str) -> DataFrame:
@@ -37,18 +42,37 @@ def load_reviews(review_feed: DataFrame, customer: DataFrame, product: DataFrame
                           iso_date("review_date").alias("date"))
 
 
-def load_carts(cart_feed: DataFrame, cart_line_feed: DataFrame, customer: DataFrame,
-               product: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cart table, then cart items whose cart was written."""
-    carts = (cart_feed.distinct().where(iso_date("creation_date").isNotNull())
+def load_carts(cart_feed: DataFrame, customer: DataFrame) -> DataFrame:
+    """Carts of loaded customers with a valid day."""
+    return (cart_feed.distinct().where(iso_date("creation_date").isNotNull())
              .join(_ids(customer, "customer_id"), "customer_id", "left_semi")
              .select(F.col("cart_id").alias("id"), "customer_id", iso_date("creation_date").alias("creation_date")))
-    items = (cart_line_feed.distinct().where(F.col("price").isNotNull())
+
+
+def load_cart_items(cart_line_feed: DataFrame, carts: DataFrame, product: DataFrame) -> DataFrame:
+    """Priced lines of stored carts and loaded products."""
+    return (cart_line_feed.distinct().where(F.col("price").isNotNull())
              .join(carts.select(F.col("id").alias("cart_id")), "cart_id", "left_semi")
              .join(_ids(product, "product_id"), "product_id", "left_semi")
              .select(F.col("cart_line_id").alias("id"), "cart_id", "product_id", "quantity",
                      round_whole("price").alias("price")))
-    return carts, items
+
+
+def store_new(store: TableStore, name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Append the rows whose id table ``name`` does not hold yet, and return the stored table.
+
+    Nothing is written if the new rows break a constraint of the table; the
+    tables it refers to are given as ``parents``.
+    """
+    stored = {name: store.read(name)} if store.exists(name) else {}
+    if stored:
+        rows = rows.join(stored[name].select("id"), "id", "left_anti")
+    rows = materialize(rows.select(*OPERATIONAL[name].columns), f"new-{name}")
+    found = check_new_rows({name: rows}, parents | stored, OPERATIONAL).collect()
+    if found:
+        raise ConstraintViolation(found)
+    store.append(name, rows)
+    return store.read(name)
 
 
 def stock_cover(inventory: DataFrame, fact_sales: DataFrame, days: int = 28) -> DataFrame:
@@ -94,19 +118,30 @@ def abandoned_carts(feeds: Feeds, days: int = 7) -> DataFrame:
                     F.coalesce(F.col("_value"), F.lit(0)).cast("decimal(25,2)").alias("cart_value")))
 
 
+def _model_and_store(spark: SparkSession, feed_dir: str) -> tuple[dict[str, DataFrame], TableStore]:
+    return built_model(spark, feed_dir).tables.tables(), TableStore(spark, work_dir(spark, "operational"))
+
+
 def load_inventory_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return load_inventory(Feeds(spark, feed_dir).inventory, built_model(spark, feed_dir).tables.product)
+    """Store the current stock of each loaded product."""
+    model, store = _model_and_store(spark, feed_dir)
+    return store_new(store, "inventory", load_inventory(Feeds(spark, feed_dir).inventory, model["product"]), model)
 
 
 def load_reviews_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    model = built_model(spark, feed_dir).tables
-    return load_reviews(Feeds(spark, feed_dir).reviews, model.customer, model.product)
+    """Append valid reviews of loaded products by loaded customers to the review table."""
+    model, store = _model_and_store(spark, feed_dir)
+    reviews = load_reviews(Feeds(spark, feed_dir).reviews, model["customer"], model["product"])
+    return store_new(store, "review", reviews, model)
 
 
 def load_carts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    model = built_model(spark, feed_dir).tables
+    """Store carts, then the items of stored carts; returns the items."""
+    model, store = _model_and_store(spark, feed_dir)
     feeds = Feeds(spark, feed_dir)
-    return load_carts(feeds.carts, feeds.cart_lines, model.customer, model.product)[1]
+    carts = store_new(store, "cart", load_carts(feeds.carts, model["customer"]), model)
+    items = load_cart_items(feeds.cart_lines, carts, model["product"])
+    return store_new(store, "cartitem", items, model | {"cart": carts})
 
 
 def stock_cover_job(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
 TOLERANCE = 1e-6
 BLOCK_SHARE = 0.5
+SEED_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -109,10 +110,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, block_share: float =
 
     The longest rule that fits a url decides.  Other urls are judged by their
     host: it is blocked if distrust makes up more than ``block_share`` of its
-    trust and distrust.  Seeds are the hosts with pages that rules decide, in
-    proportion to their pages.  Hosts that no rule's influence reaches are
-    allowed, as are urls without a host.  Null urls have no host, null pages
-    no links.
+    trust and distrust.  Seeds are the hosts of which rules allow, or block,
+    more than half of the pages, in proportion to these; a rule for a small
+    part of a host says nothing about the rest.  Hosts that no seed's influence
+    reaches are allowed, as are urls without a host.  Null urls have no host,
+    null pages no links.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
                         path_of(F.col(url_col)).alias("path"), F.col(html_col).alias("html"))
@@ -120,7 +122,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, block_share: float =
                          _first_fitting(rules, lambda r: "allow" if r.allow else "block").alias("decided"))
     seeds = judged.groupBy("host").agg(F.avg((F.coalesce("decided", F.lit("")) == "allow").cast("double")).alias("trust"),
                                        F.avg((F.coalesce("decided", F.lit("")) == "block").cast("double")).alias("distrust"))
-    ranks = spread_trust(host_links(rows), seeds.where("host != '' and trust + distrust > 0"))
+    ranks = spread_trust(host_links(rows), seeds.where(
+        (F.col("host") != "") & (F.greatest("trust", "distrust") > SEED_SHARE)))
     blocked = ranks.where(F.col("distrust") > block_share * (F.col("trust") + F.col("distrust"))).select(
         F.col("host").alias("_host"), F.lit("block").alias("by_host"))
     return judged.join(blocked, F.col("host") == F.col("_host"), "left").select(

@@ -14,7 +14,8 @@ def test_rules_and_trust(spark):
     rows = [(1, "http://A.com/x?q", link("good.org")), (2, "http://www.example.com/en/1", ""), (3, "http://example.com/en/", ""),
             (4, "http://b.net/es/", None), (5, "http://spam.org/", link("b.net", "GOOD.org")), (6, "http://good.org", None),
             (7, None, None), (8, "no scheme", ""), (9, "http://far.org/", link("spam.org")), (9, "http://far.org/", ""),
-            (10, "http://notnet/es/", ""), (11, "http://net?es/", "")]
+            (10, "http://notnet/es/", ""), (11, "http://net?es/", ""), (12, "http://c.net/fr/", ""), (13, "http://c.net/en/", ""),
+            (14, "http://c.net/de/", "")]
     pages = spark.createDataFrame([(*r, "extra") for r in rows], PAGES + ", host string")
     got = {r.page_id: tuple(r)[1:] for r in link_trust.judge_urls(pages).collect()}
     assert got[1] == ("a.com", "/x", "com/", "allow")
@@ -26,6 +27,7 @@ def test_rules_and_trust(spark):
     assert got[7] == got[8] == ("", "", None, "allow")
     assert got[9][3] == "block"
     assert got[10][2] is None and got[11] == ("net", "", None, "allow")
+    assert got[12][3] == "block" and got[13][3] == got[14][3] == "allow"  # most of the host is not blocked
     assert link_trust.judge_urls(pages.limit(0)).collect() == []
 
 

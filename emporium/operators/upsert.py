@@ -57,3 +57,28 @@ def history_from_rows(rows: DataFrame, key: str, order: Sequence[str], tracked:
     ends = neighbour_values(numbered, key, order, ["startdate"], "_next_", following=True)
     return ends.select(key, *order, *tracked, "startdate", "version",
                        F.col("_next_startdate").alias("enddate"), (~F.col("_next_exists")).alias("iscurrent"))
+
+
+def merge_history(history: DataFrame | None, rows: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str],
+                  start_col: str) -> DataFrame:
+    """Merge new rows into a stored history: close changed current versions, add new ones.
+
+    The stored current version is put in front of the later rows, so a row
+    opens a version exactly when it differs from what is current.  Rows up to
+    the opening row of the current version were merged before and are dropped,
+    so merging the same rows again changes nothing.  The result is meant to be
+    stored before the next merge.
+    """
+    rows = rows.select(key, *tracked, *order, start_col).distinct()
+    if history is None:
+        return history_from_rows(rows, key, order, tracked, start_col)
+    current, closed = history.where("iscurrent"), history.where("not iscurrent")
+    prior = current.select(key, *tracked, *order, F.col("startdate").alias(start_col))
+    opened = current.select(key, F.struct(*order).alias("_opened"))
+    later = (rows.join(opened, key, "left")
+             .where(F.col("_opened").isNull() | (F.struct(*order) > F.col("_opened"))).drop("_opened"))
+    fresh = history_from_rows(prior.unionByName(later), key, order, tracked, start_col)
+    # A key's stored current version keeps its number.
+    fresh = fresh.join(current.select(key, F.col("version").alias("_base")), key, "left").withColumn(
+        "version", (F.col("version") + F.coalesce("_base", F.lit(1)) - 1).cast("int"))
+    return closed.unionByName(fresh.select(*closed.columns))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.graph import connected_components
-from emporium.operators.upsert import history_from_rows, upsert_latest
-from emporium.sources.feeds import Feeds
+from emporium.operators.upsert import merge_history, upsert_latest
+from emporium.session import work_dir
+from emporium.sources.feeds import Feeds, backlog_and_newest
+from emporium.sources.keyed import KeyedTable
 
 ORDER = ["batch_no", "line_no"]
 CUSTOMER_FIELDS = ["id", "firstname", "lastname", "birthdate", "email", "phone", "createdate", "address", "city",
@@ -17,74 +19,55 @@ TRACKED = ["firstname", "lastname", "email", "phone", "address", "city", "countr
 
 # --- latest record per id ------------------------------------------------------------------
 
-def customer_master_upsert(master: DataFrame | None, seen: DataFrame | None, delivery: DataFrame):
-    """Merge one delivery into the master (last row per id wins) and the seen-lines log.
+class CustomerMaster:
+    """The stored customer master and the log of lines that it was built from."""
 
-    Returns the new ``(master, seen)``.  The master keeps whole rows with their
-    ``batch_no`` and ``line_no``; ``seen`` holds distinct ``(id, line_no)`` so
-    replaying a delivery leaves both unchanged.
-    """
-    rows = delivery.select(*CUSTOMER_FIELDS, *ORDER)
-    new_master = upsert_latest(master, rows, ["id"], ORDER)
-    lines = rows.select("id", "line_no").distinct()
-    new_seen = lines if seen is None else seen.unionByName(lines).distinct()
-    return new_master, new_seen
+    def __init__(self, spark: SparkSession, folder: str):
+        self.master = KeyedTable(spark, f"{folder}/master", ["id"])
+        self.seen = KeyedTable(spark, f"{folder}/seen", ["id"])
 
+    def merge(self, delivery: DataFrame, version: int) -> None:
+        """Merge one delivery: the last row per id wins whole; a delivery merged again changes nothing."""
+        self.master.merge(delivery.select(*CUSTOMER_FIELDS, *ORDER), version,
+                          lambda stored, rows: upsert_latest(stored, rows, ["id"], ORDER))
+        self.seen.merge(delivery.select("id", "line_no").distinct(), version,
+                        lambda stored, lines: lines if stored is None else stored.unionByName(lines).distinct())
 
-def customer_latest(master: DataFrame, seen: DataFrame) -> DataFrame:
-    deliveries = seen.groupBy("id").agg(F.count(F.lit(1)).alias("deliveries"))
-    return master.join(deliveries, "id").select(*CUSTOMER_FIELDS, F.col("batch_no").alias("last_batch_no"),
-                                                "deliveries")
+    def read(self) -> DataFrame:
+        """The latest record of each customer, its delivery, and on how many lines the customer was delivered."""
+        deliveries = self.seen.read().groupBy("id").agg(F.count(F.lit(1)).alias("deliveries"))
+        return self.master.read().join(deliveries, "id").select(
+            *CUSTOMER_FIELDS, F.col("batch_no").alias("last_batch_no"), "deliveries")
 
 
 def customer_latest_upsert_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The customer master after merging every delivery (one merge over all rows)."""
-    feed = Feeds(spark, feed_dir).customers
-    master, seen = customer_master_upsert(None, None, feed)
-    return customer_latest(master, seen)
+    """Store the customer master from all earlier deliveries, then merge the newest."""
+    customers = CustomerMaster(spark, work_dir(spark, "customers"))
+    for version, delivery in enumerate(backlog_and_newest(Feeds(spark, feed_dir).customers), start=1):
+        customers.merge(delivery, version)
+    return customers.read()
 
 
 # --- type-2 history ------------------------------------------------------------------------
 
-def customer_history(customer_feed: DataFrame) -> DataFrame:
-    """One row per customer version; a version opens when a tracked field changes."""
-    rows = customer_feed.select("id", *TRACKED, *ORDER, F.to_date("received_at").alias("_day")).distinct()
-    versions = history_from_rows(rows, "id", ORDER, TRACKED, "_day")
-    return versions.select(F.col("id").alias("customerid"), "version", *TRACKED, "startdate", "enddate",
-                           "iscurrent")
-
-
-def merge_customer_history(history: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Merge one delivery into stored history: close changed current versions, add new ones.
-
-    ``history`` carries the opening row's ``batch_no`` and ``line_no``.  The
-    stored current version is put in front of the delivery's later rows, so a
-    row opens a version exactly when it differs from what is current.  The
-    result is meant to be stored before the next delivery is merged.
-    """
-    rows = delivery.select("id", *TRACKED, *ORDER, F.to_date("received_at").alias("_day")).distinct()
-    if history is None:
-        return history_from_rows(rows, "id", ORDER, TRACKED, "_day")
-    current = history.where("iscurrent")
-    closed = history.where(~F.col("iscurrent"))
-    prior = current.select("id", *TRACKED, *ORDER, F.col("startdate").alias("_day"),
-                           F.col("version").alias("_base"))
-    base = prior.select("id", "_base")
-    # Rows up to the opening row of the current version were merged already; dropping them
-    # makes a replayed delivery change nothing.
-    opened = prior.select("id", F.struct(*ORDER).alias("_opened"))
-    rows = (rows.join(opened, "id", "left")
-            .where(F.col("_opened").isNull() | (F.struct(*ORDER) > F.col("_opened"))).drop("_opened"))
-    combined = prior.drop("_base").unionByName(rows)
-    fresh = history_from_rows(combined, "id", ORDER, TRACKED, "_day")
-    # Renumber so that a customer's stored current version keeps its number.
-    fresh = fresh.join(base, "id", "left").withColumn(
-        "version", (F.col("version") + F.coalesce(F.col("_base"), F.lit(1)) - 1).cast("int")).drop("_base")
-    return closed.unionByName(fresh.select(*closed.columns))
+def merge_customer_history(history: KeyedTable, delivery: DataFrame, version: int) -> None:
+    """Merge one delivery into the stored history; a version opens when a tracked field changes."""
+    rows = delivery.select("id", *TRACKED, *ORDER, F.to_date("received_at").alias("_day"))
+    history.merge(rows, version, lambda stored, new: merge_history(stored, new, "id", ORDER, TRACKED, "_day"))
+
+
+def customer_history(history: KeyedTable) -> DataFrame:
+    """One row per customer version."""
+    return history.read().select(F.col("id").alias("customerid"), "version", *TRACKED, "startdate", "enddate",
+                                 "iscurrent")
 
 
 def customer_history_scd2_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return customer_history(Feeds(spark, feed_dir).customers)
+    """Store the history of all earlier deliveries, then merge the newest."""
+    history = KeyedTable(spark, work_dir(spark, "customer-history"), ["id"])
+    for version, delivery in enumerate(backlog_and_newest(Feeds(spark, feed_dir).customers), start=1):
+        merge_customer_history(history, delivery, version)
+    return customer_history(history)
 
 
 # --- identity clusters ---------------------------------------------------------------------

@@ -195,6 +195,12 @@ SELECT CAST(c.cohort_month AS DATE) AS cohort_month,
        CAST(date_diff('month', c.cohort_month, m.month) AS INT) AS months_since,
        count(*) AS active_customers, s.cohort_size
 FROM m JOIN c USING (customerid) JOIN s USING (cohort_month) GROUP BY 1, 2, 4"""
+REPEAT_PURCHASE_INTERVAL_SQL = LOADED_MODEL + """,
+i AS (SELECT customerid, date, date - lag(date) OVER (PARTITION BY customerid ORDER BY date, orderid) AS days
+      FROM fact_payment)
+SELECT customerid AS customer_id, count(*) AS orders, avg(days) AS avg_days, CAST(median(days) AS DOUBLE) AS median_days,
+       CAST(min(days) AS INT) AS min_days, CAST(max(days) AS INT) AS max_days, max(date) AS last_order_date
+FROM i WHERE customerid IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
 BASKET_SIZE_BY_MONTH_SQL = LOADED_MODEL + """,
 o AS (SELECT orderid, count(*) AS products, sum(quantity_sold) AS units, sum(total_sales) AS sales,
                   min(date) AS date FROM fact_sales GROUP BY 1)
@@ -223,5 +229,5 @@ def loaded_model_sql() -> dict[str, str]:
         "sales_by_country": SALES_BY_COUNTRY_SQL, "sales_by_supplier": SALES_BY_SUPPLIER_SQL,
         "customer_rfm": CUSTOMER_RFM_SQL, "top_customers": TOP_CUSTOMERS_SQL,
         "cohort_retention": COHORT_RETENTION_SQL, "basket_size_by_month": BASKET_SIZE_BY_MONTH_SQL,
-        "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+        "quarantine_summary": QUARANTINE_SUMMARY_SQL, "repeat_purchase_interval": REPEAT_PURCHASE_INTERVAL_SQL,
     }

@@ -7,39 +7,45 @@ from pyspark.sql import functions as F
 
 from emporium.functions import iso_date
 from emporium.operators.ordering import first_per_key, last_per_key
-from emporium.operators.sequence import neighbour_values
-from emporium.operators.upsert import upsert_latest
-from emporium.sources.feeds import Feeds
+from emporium.operators.upsert import merge_history, upsert_latest
+from emporium.session import work_dir
+from emporium.sources.feeds import Feeds, backlog_and_newest
+from emporium.sources.keyed import KeyedTable
 
 ORDER = ["batch_no", "line_no"]
 PRODUCT_FIELDS = ["id", "name", "description", "price", "quantity", "category", "category_name",
                   "category_description", "supplier"]
 
 
-def product_master_upsert(master: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Merge one catalogue delivery: the last row per id overwrites the stored product whole."""
-    return upsert_latest(master, delivery.select(*PRODUCT_FIELDS, *ORDER), ["id"], ORDER)
+class ProductMaster:
+    """The stored product master and the history of its prices."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.master = KeyedTable(spark, f"{folder}/master", ["id"])
+        self.prices = KeyedTable(spark, f"{folder}/prices", ["id"])
 
-def price_history(product_feed: DataFrame) -> DataFrame:
-    """Per id: the first price and how often the price changed from one row to the next."""
-    rows = product_feed.select("id", "price", *ORDER).distinct()
-    prev = neighbour_values(rows, "id", ORDER, ["price"], "_prev_")
-    flagged = prev.withColumn("_changed", F.when(
-        F.col("_prev_exists") & ~F.col("price").eqNullSafe(F.col("_prev_price")), 1).otherwise(0))
-    firsts = first_per_key(rows, ["id"], ORDER, ["price"]).select("id", F.col("price").alias("first_price"))
-    changes = flagged.groupBy("id").agg(F.sum("_changed").cast("bigint").alias("price_changes"))
-    return firsts.join(changes, "id")
+    def merge(self, delivery: DataFrame, version: int) -> None:
+        """Merge one catalogue delivery: the last row per id overwrites the stored product whole."""
+        self.master.merge(delivery.select(*PRODUCT_FIELDS, *ORDER), version,
+                          lambda stored, rows: upsert_latest(stored, rows, ["id"], ORDER))
+        self.prices.merge(delivery.select("id", "price", *ORDER, "received_at"), version,
+                          lambda stored, rows: merge_history(stored, rows, "id", ORDER, ["price"], "received_at"))
 
-
-def product_latest(product_feed: DataFrame) -> DataFrame:
-    master = product_master_upsert(None, product_feed)
-    return master.join(price_history(product_feed), "id").select(
-        *PRODUCT_FIELDS, F.col("batch_no").alias("last_batch_no"), "first_price", "price_changes")
+    def read(self) -> DataFrame:
+        """The latest record of each product, its first price and how often the price changed."""
+        prices = self.prices.read().groupBy("id").agg(
+            F.max(F.when(F.col("version") == 1, F.col("price"))).alias("first_price"),
+            (F.count(F.lit(1)) - 1).alias("price_changes"))
+        return self.master.read().join(prices, "id").select(
+            *PRODUCT_FIELDS, F.col("batch_no").alias("last_batch_no"), "first_price", "price_changes")
 
 
 def product_latest_upsert_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return product_latest(Feeds(spark, feed_dir).products)
+    """Store the product master from all earlier deliveries, then merge the newest."""
+    products = ProductMaster(spark, work_dir(spark, "products"))
+    for version, delivery in enumerate(backlog_and_newest(Feeds(spark, feed_dir).products), start=1):
+        products.merge(delivery, version)
+    return products.read()
 
 
 def rating_summary(review_feed: DataFrame) -> DataFrame:

@@ -36,4 +36,5 @@ def reference_sql() -> dict[str, str]:
         "supplier_price_drift": p.SUPPLIER_PRICE_DRIFT_SQL,
         "review_response_time": p.REVIEW_RESPONSE_TIME_SQL,
         "abandoned_carts": st.ABANDONED_CARTS_SQL,
+        "cart_conversion_by_month": st.CART_CONVERSION_BY_MONTH_SQL,
     }

@@ -88,19 +88,15 @@ def stock_cover(inventory: DataFrame, fact_sales: DataFrame, days: int = 28) ->
                          .alias("days_of_cover"))
 
 
-def abandoned_carts(feeds: Feeds, days: int = 7) -> DataFrame:
-    """Carts whose products their customer did not order within ``days`` days of creating the cart."""
-    carts = (feeds.carts.distinct()
-             .where(F.col("customer_id").isNotNull())
-             .withColumn("creation_date", iso_date("creation_date"))
-             .where(F.col("creation_date").isNotNull()))
-    lines = feeds.cart_lines.distinct()
-    cart_lines = lines.join(carts.select("cart_id"), "cart_id", "left_semi")
-    summary = cart_lines.groupBy("cart_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
-        F.sum(F.when(F.col("price").isNotNull(), F.col("quantity") * F.col("price"))).alias("_value"))
-    cart_products = (cart_lines.select("cart_id", "product_id").distinct()
-                     .join(carts.select("cart_id", "customer_id", "creation_date"), "cart_id"))
+def _carts(feeds: Feeds) -> DataFrame:
+    """Carts with a customer and a valid day, once each."""
+    carts = feeds.carts.select("cart_id", "customer_id", iso_date("creation_date").alias("creation_date")).distinct()
+    return carts.where(F.col("customer_id").isNotNull() & F.col("creation_date").isNotNull())
+
+
+def _ordered_carts(feeds: Feeds, carts: DataFrame, days: int) -> DataFrame:
+    """Ids of carts of which the customer ordered a product within ``days`` days of creating the cart."""
+    products = feeds.cart_lines.select("cart_id", "product_id").distinct().join(carts, "cart_id")
     ordered = (feeds.orders.select("customer_id", "product_id", iso_date("order_date").alias("order_day"))
                .where(F.col("order_day").isNotNull() & F.col("customer_id").isNotNull()
                       & F.col("product_id").isNotNull())
@@ -108,16 +104,35 @@ def abandoned_carts(feeds: Feeds, days: int = 7) -> DataFrame:
     # The window is a fixed number of days, so the range condition becomes an equi-join on
     # (customer, product, day) over the window's days: linear in the rows, never a per-key
     # product of carts and orders.
-    window_days = cart_products.select(
+    window_days = products.select(
         "cart_id", "customer_id", "product_id",
         F.explode(F.sequence(F.col("creation_date"), F.date_add("creation_date", days))).alias("order_day"))
-    bought = (window_days.join(ordered, ["customer_id", "product_id", "order_day"], "left_semi")
-              .select("cart_id").distinct())
-    return (carts.join(summary, "cart_id").join(bought, "cart_id", "left_anti")
+    return (window_days.join(ordered, ["customer_id", "product_id", "order_day"], "left_semi")
+            .select("cart_id").distinct())
+
+
+def abandoned_carts(feeds: Feeds, days: int = 7) -> DataFrame:
+    """Carts whose products their customer did not order within ``days`` days of creating the cart."""
+    carts = _carts(feeds)
+    summary = feeds.cart_lines.distinct().join(carts.select("cart_id"), "cart_id", "left_semi").groupBy("cart_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("quantity") * F.col("price"))).alias("_value"))
+    return (carts.join(summary, "cart_id").join(_ordered_carts(feeds, carts, days), "cart_id", "left_anti")
             .select("cart_id", "customer_id", "creation_date", "lines", "units",
                     F.coalesce(F.col("_value"), F.lit(0)).cast("decimal(25,2)").alias("cart_value")))
 
 
+def cart_conversion_by_month(feeds: Feeds, days: int = 7) -> DataFrame:
+    """Per month of creation: carts with lines, and the share of which a product was ordered within ``days`` days."""
+    carts = _carts(feeds)
+    filled = carts.join(feeds.cart_lines.select("cart_id"), "cart_id", "left_semi")
+    converted = _ordered_carts(feeds, carts, days).withColumn("_converted", F.lit(1))
+    counted = filled.join(converted, "cart_id", "left").groupBy(
+        F.year("creation_date").alias("year"), F.month("creation_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("carts"), F.count("_converted").alias("converted"))
+    return counted.withColumn("share", F.col("converted") / F.col("carts"))
+
+
 def _model_and_store(spark: SparkSession, feed_dir: str) -> tuple[dict[str, DataFrame], TableStore]:
     return built_model(spark, feed_dir).tables.tables(), TableStore(spark, work_dir(spark, "operational"))
 
@@ -154,6 +169,10 @@ def abandoned_carts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return abandoned_carts(Feeds(spark, feed_dir))
 
 
+def cart_conversion_by_month_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return cart_conversion_by_month(Feeds(spark, feed_dir))
+
+
 ABANDONED_CARTS_SQL = """
 WITH c AS (SELECT DISTINCT cart_id, customer_id,
              CASE WHEN regexp_full_match(creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -173,3 +192,20 @@ WHERE NOT EXISTS (SELECT 1 FROM l l2 JOIN o ON o.product_id = l2.product_id
                     AND o.d BETWEEN c2.creation_date AND c2.creation_date + 7)
 GROUP BY 1, 2, 3
 """
+
+CART_CONVERSION_BY_MONTH_SQL = """
+WITH c AS (SELECT DISTINCT cart_id, customer_id,
+             CASE WHEN regexp_full_match(creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(creation_date, '%Y-%m-%d') AS DATE) END AS day
+           FROM cart_feed),
+o AS (SELECT DISTINCT customer_id, product_id,
+             CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS d FROM order_feed),
+x AS (SELECT c.cart_id, c.day, bool_or(o.d IS NOT NULL) AS bought
+      FROM c JOIN cart_line_feed l USING (cart_id)
+      LEFT JOIN o ON o.customer_id = c.customer_id AND o.product_id = l.product_id AND o.d BETWEEN c.day AND c.day + 7
+      WHERE c.customer_id IS NOT NULL AND c.day IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS month, count(*) AS carts,
+       count(*) FILTER (WHERE bought) AS converted, count(*) FILTER (WHERE bought) / count(*) AS share
+FROM x GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.schemas import FEEDS
 
@@ -22,6 +23,13 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def backlog_and_newest(feed: DataFrame) -> list[DataFrame]:
+    """All deliveries but the newest, as a first load takes them, and the newest, as every later load does."""
+    newest = feed.agg(F.max("batch_no")).first()[0]
+    is_newest = F.col("batch_no").eqNullSafe(F.lit(newest).cast("int"))
+    return [feed.where(~is_newest), feed.where(is_newest)]
+
+
 class Feeds:
     """The shop's raw feeds found in one folder, read lazily on first use."""
 

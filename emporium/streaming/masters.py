@@ -1,9 +1,9 @@
 """Streaming upserts into keyed masters: current stock and the customer master.
 
-Each micro-batch is merged into a versioned table with a last-row-wins rule
-on an ordering that does not depend on arrival: a count (or record) that
-arrives late but is older never overwrites a newer one, and replaying a
-micro-batch rewrites the same version.
+Each micro-batch is merged into a stored table with a last-row-wins rule on an
+ordering that does not depend on arrival: a count (or record) that arrives late
+but is older never overwrites a newer one.  Only the buckets of the table that
+a micro-batch touches are rewritten, and replaying it rewrites the same version.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emporium.operators.upsert import upsert_latest
-from emporium.streaming.sinks import VersionedTable
+from emporium.sources.keyed import KeyedTable
 
 CUSTOMER_COLUMNS = ["id", "firstname", "lastname", "birthdate", "email", "phone", "createdate", "address", "city",
                     "country", "postal", "batch_no", "line_no"]
@@ -21,11 +21,9 @@ CUSTOMER_COLUMNS = ["id", "firstname", "lastname", "birthdate", "email", "phone"
 
 def _start_upsert(stream: DataFrame, rows, keys, order, table_dir: str, checkpoint: str,
                   trigger: dict | None) -> StreamingQuery:
-    table = VersionedTable(stream.sparkSession, table_dir)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        table.write(upsert_latest(table.read(before=version), rows(batch), keys, order), version)
+        KeyedTable(batch.sparkSession, table_dir, keys).merge(
+            rows(batch), batch_id + 1, lambda stored, new: upsert_latest(stored, new, keys, order))
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -51,4 +49,4 @@ def start_customer_merge(stream: DataFrame, table_dir: str, checkpoint: str,
 
 
 def read_master(table_dir: str, spark) -> DataFrame:
-    return VersionedTable(spark, table_dir).read()
+    return KeyedTable(spark, table_dir, []).read()

@@ -1,37 +1,59 @@
 from pyspark.sql import functions as F
 
 from emporium.operators.integrity import check_new_rows, check_tables
-from emporium.plans.customers import (customer_history, customer_latest, customer_master_upsert,
-                                      merge_customer_history)
+from emporium.operators.upsert import upsert_latest
+from emporium.plans.customers import CustomerMaster, customer_history, merge_customer_history
+from emporium.plans.products import ProductMaster
 from emporium.schemas import OPERATIONAL
 from emporium.session import work_dir
 from emporium.sources.feeds import Feeds
-from emporium.sources.tables import materialize
+from emporium.sources.keyed import KeyedTable
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def test_delivery_by_delivery_upserts_equal_one_run(spark, sf0001):
-    feed = Feeds(spark, sf0001).customers
-    batches = sorted(r[0] for r in feed.select("batch_no").distinct().collect())
-    groups = [batches[i:i + 40] for i in range(0, len(batches), 40)]
-    master = seen = history = None
-    for group in groups + groups[-1:]:                                 # the last delivery is replayed
-        delivery = feed.where(F.col("batch_no").isin(group))
-        master, seen = customer_master_upsert(master, seen, delivery)
-        history = merge_customer_history(history, delivery)
-        # Each delivery's result is stored, as the job keeps its master and history tables.
-        folder = work_dir(spark, "test-masters")
-        master, seen = materialize(master, "master", folder), materialize(seen, "seen", folder)
-        history = materialize(history, "history", folder)
-    once_master, once_seen = customer_master_upsert(None, None, feed)
-    assert rows(customer_latest(master, seen)) == rows(customer_latest(once_master, once_seen))
-    stepwise = history.select("id", "version", "email", "startdate", "enddate", "iscurrent")
-    once = customer_history(feed).select(F.col("customerid").alias("id"), "version", "email", "startdate", "enddate",
-                                         "iscurrent")
-    assert rows(stepwise) == rows(once)
+    return sorted(map(repr, df.collect()))
+
+
+def test_delivery_by_delivery_merges_equal_one_merge(spark, sf0001):
+    feeds = Feeds(spark, sf0001)
+
+    def deliver(feed, merge, groups):
+        batches = sorted(r[0] for r in feed.select("batch_no").distinct().collect())
+        size = -(-len(batches) // groups)
+        parts = [batches[i:i + size] for i in range(0, len(batches), size)]
+        for version, part in enumerate(parts + parts[-1:] if groups > 1 else parts, start=1):  # the last comes twice
+            merge(feed.where(F.col("batch_no").isin(part)), version)
+
+    found = {}
+    for groups in (1, 3):
+        customers = CustomerMaster(spark, work_dir(spark, "test-customers"))
+        products = ProductMaster(spark, work_dir(spark, "test-products"))
+        history = KeyedTable(spark, work_dir(spark, "test-history"), ["id"], buckets=5)
+        deliver(feeds.customers, customers.merge, groups)
+        deliver(feeds.products, products.merge, groups)
+        deliver(feeds.customers, lambda delivery, n: merge_customer_history(history, delivery, n), groups)
+        found[groups] = [rows(df) for df in (customers.read(), products.read(), customer_history(history))]
+    assert found[1] == found[3] and all(found[1])
+
+
+def test_a_merge_rewrites_only_touched_buckets_and_can_be_repeated(spark):
+    path = work_dir(spark, "test-keyed")
+    table = KeyedTable(spark, path, ["id"], buckets=8)
+
+    def merge(values, version):
+        table.merge(spark.createDataFrame(values, "id long, at int, value string"), version,
+                    lambda stored, new: upsert_latest(stored, new, ["id"], ["at"]))
+
+    merge([], 1)
+    assert table.read().collect() == []
+    merge([(i, 1, "first") for i in range(100)] + [(None, 1, "no id")], 2)
+    for _ in range(2):
+        merge([(7, 2, "second"), (7, 0, "late")], 3)
+        merge([], 4)
+        got = {r.id: r.value for r in table.read().collect()}
+        assert got == {i: "first" for i in range(100)} | {None: "no id", 7: "second"}
+    rewritten = spark.read.parquet(f"{path}/rows/version=3")
+    assert rewritten.select("bucket").distinct().count() == 1
 
 
 def test_injected_faults_are_found(spark):

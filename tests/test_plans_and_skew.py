@@ -2,7 +2,8 @@
 
 from collections import Counter
 
-from emporium.plans import customers, products, quality, reports, warehouse
+from emporium.operators.upsert import merge_history
+from emporium.plans import quality, reports, warehouse
 from emporium.plans.ingest import loaded_model
 from emporium.sources.feeds import Feeds
 from tests.feeds import customer, frames, line, product
@@ -23,8 +24,8 @@ def test_no_cartesian_products_or_python_in_main_plans(spark, sf0001):
         reports.sales_by_product(wh.fact_sales, wh.dim_product),
         reports.sales_by_country(wh.fact_sales, model.tables),
         quality.feed_quality_report(feeds), quality.first_wins_conflicts(feeds),
-        quality.orphan_references(feeds), customers.customer_history(feeds.customers),
-        products.product_latest(feeds.products),
+        quality.orphan_references(feeds),
+        merge_history(None, feeds.products, "id", ["batch_no", "line_no"], ["price"], "received_at"),
     ]
     for df in frames_to_check:
         text = plan_text(df)

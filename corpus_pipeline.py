@@ -16,7 +16,7 @@ from emporium.sources.tables import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents without a letter, which are in no language."""
     return language_id.identified_only(docs)
 
 

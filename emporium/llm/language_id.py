@@ -132,8 +132,13 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
 
 def identified_only(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their own columns; the model learns from their ``lang``."""
-    return identify(docs, fit(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """The documents whose text has a letter, with their own columns; the model learns from their ``lang``.
+
+    Where no ``lang`` is given the model knows no language and calls every text
+    ``und``; that alone drops no document.
+    """
+    told = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return identify(docs, fit(docs)).where(told).select(*docs.columns)
 
 
 def identify_languages_job(spark: SparkSession, folder: str) -> DataFrame:

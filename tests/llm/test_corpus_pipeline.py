@@ -19,3 +19,13 @@ def test_stages_keep_clean_documents(spark):
     assert sorted(got) == [0, 1, 3, 7]
     assert got[3].text.split() == own[2].split() and got[3].n_chars == len(got[3].text)
     assert all(r.token_ids for r in got.values())
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    folder = work_dir(spark, "tables")
+    texts = ["the quick brown fox jumps over a lazy dog", "viele kleine Wellen schlagen leise ans Ufer", "123 456", None, ""]
+    spark.createDataFrame([(i, t, None, None, len(t or "")) for i, t in enumerate(texts)],
+                          "doc_id bigint, text string, lang string, source string, n_chars bigint") \
+        .write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert {r.doc_id: r.text for r in corpus_pipeline.run(spark, folder).collect()} == dict(enumerate(texts[:2]))

@@ -8,6 +8,7 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,11 +69,19 @@ def host_links(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+def _grew(rank: str) -> Column:
+    """Whether the last round added to a host's rank more than ``TOLERANCE`` of it; a first share always does.
+
+    Amounts too small for a normal double count as nothing: rounding would keep them from ever fading.
+    """
+    return F.col(f"new_{rank}") > F.greatest(F.col(rank) * TOLERANCE, F.lit(sys.float_info.min))
+
+
 def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``(host, trust, distrust)`` for every host reached from ``seeds``, which have the same columns.
 
-    Iterates until no round changes the sum of ranks by more than a millionth
-    of that of the seeds; changes shrink by ``damping`` each round.
+    Iterates until a round reaches no new host and adds to no host more than a
+    millionth of its trust or of its distrust.
     """
     folder = work_dir(links.sparkSession, "trust")
     out = links.groupBy("source").agg(F.sum("n").alias("out"))
@@ -83,25 +92,20 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -
         links.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("forward"),
                      (F.col("n") / F.col("back")).alias("backward")))
     steps = materialize(steps, "steps", folder)
-    seeds = materialize(seeds.select("host", "trust", "distrust"), "ranks0", folder)
-    ranks, rounds = seeds, 0
-
-    def total(df: DataFrame) -> float:
-        return df.agg(F.coalesce(F.sum(F.col("trust") + F.col("distrust")), F.lit(0.0))).first()[0]
-
     # Ranks start at the seeds and only grow: each round adds what has moved one link further.
-    moved = seeds
-    enough = TOLERANCE * total(seeds)
-    while True:
+    ranks = materialize(seeds.select("host", "trust", "distrust", F.col("trust").alias("new_trust"),
+                                     F.col("distrust").alias("new_distrust")), "ranks0", folder)
+    rounds = 0
+    while not ranks.where(_grew("trust") | _grew("distrust")).isEmpty():
         rounds += 1
-        moved = steps.join(moved, "host").groupBy(F.col("to").alias("host")).agg(
-            (F.sum(F.col("trust") * F.col("forward")) * damping).alias("trust"),
-            (F.sum(F.col("distrust") * F.col("backward")) * damping).alias("distrust"))
-        moved = materialize(moved, f"moved{rounds}", folder)
-        if total(moved) <= enough:
-            return ranks
-        ranks = materialize(ranks.unionByName(moved).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), f"ranks{rounds}", folder)
+        moved = steps.join(ranks.where("new_trust > 0 or new_distrust > 0"), "host").groupBy(F.col("to").alias("host")).agg(
+            (F.sum(F.col("new_trust") * F.col("forward")) * damping).alias("trust"),
+            (F.sum(F.col("new_distrust") * F.col("backward")) * damping).alias("distrust"))
+        moved = moved.withColumns({"new_trust": F.col("trust"), "new_distrust": F.col("distrust")})
+        earlier = ranks.withColumns({"new_trust": F.lit(0.0), "new_distrust": F.lit(0.0)})
+        ranks = materialize(earlier.unionByName(moved).groupBy("host").agg(
+            *[F.sum(c).alias(c) for c in ranks.columns if c != "host"]), f"ranks{rounds}", folder)
+    return ranks.select("host", "trust", "distrust")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, block_share: float = BLOCK_SHARE,

@@ -1,5 +1,7 @@
 """Url verdicts and archives on made-up pages."""
 
+import pytest
+
 from emporium.llm import link_trust, warc
 from emporium.session import work_dir
 from pyspark.sql import functions as F
@@ -31,6 +33,19 @@ def test_rules_and_trust(spark):
     assert link_trust.judge_urls(pages.limit(0)).collect() == []
 
 
+def test_trust_reaches_every_host_however_many_seeds(spark):
+    links = spark.createDataFrame([("near.org", "bad.org", 1), ("far.org", "near.org", 1), ("good.org", "x.org", 1),
+                                   ("x.org", "y.org", 1), ("y.org", "x.org", 1), ("y.org", "z.org", 9)],
+                                  "source string, target string, n bigint")
+    # One seed stands for three million allowed hosts without links.
+    seeds = spark.createDataFrame([("bad.org", 0.0, 1.0), ("good.org", 1.0, 0.0), ("rest.com", 3e6, 0.0)],
+                                  "host string, trust double, distrust double")
+    got = {r.host: (r.trust, r.distrust) for r in link_trust.spread_trust(links, seeds).collect()}
+    assert got["near.org"] == (0, pytest.approx(0.85)) and got["far.org"] == (0, pytest.approx(0.85 ** 2))
+    x = 0.85 / (1 - 0.85 ** 2 / 10)
+    assert got["x.org"][0] == pytest.approx(x, rel=1e-5) and got["z.org"][0] == pytest.approx(x * 0.85 ** 2 * 0.9, rel=1e-5)
+
+
 def test_archive_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 3)
     rows = [(i, f"http://h{i % 5}.org/{i % 7}", f"page {i % 9} é\r\n\r\n") for i in range(40)]

@@ -24,7 +24,7 @@ LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
 TOLERANCE = 1e-6
 BLOCK_SHARE = 0.5
-SEED_SHARE = 0.5
+OWN_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -78,10 +78,11 @@ def _grew(rank: str) -> Column:
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """``(host, trust, distrust)`` for every host reached from ``seeds``, which have the same columns.
+    """``(host, trust, distrust)``: what reaches each host over links from ``seeds``, which have the same columns.
 
-    Iterates until a round reaches no new host and adds to no host more than a
-    millionth of its trust or of its distrust.
+    A seed's own start is not part of its result.  Iterates until a round
+    reaches no new host and adds to no host more than a millionth of its trust
+    or of its distrust.
     """
     folder = work_dir(links.sparkSession, "trust")
     out = links.groupBy("source").agg(F.sum("n").alias("out"))
@@ -92,9 +93,9 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -
         links.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("forward"),
                      (F.col("n") / F.col("back")).alias("backward")))
     steps = materialize(steps, "steps", folder)
-    # Ranks start at the seeds and only grow: each round adds what has moved one link further.
-    ranks = materialize(seeds.select("host", "trust", "distrust", F.col("trust").alias("new_trust"),
-                                     F.col("distrust").alias("new_distrust")), "ranks0", folder)
+    # Ranks only grow: each round adds what has moved one link further from the seeds.
+    ranks = materialize(seeds.select("host", F.lit(0.0).alias("trust"), F.lit(0.0).alias("distrust"), F.col("trust").alias(
+        "new_trust"), F.col("distrust").alias("new_distrust")), "ranks0", folder)
     rounds = 0
     while not ranks.where(_grew("trust") | _grew("distrust")).isEmpty():
         rounds += 1
@@ -114,11 +115,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, block_share: float =
 
     The longest rule that fits a url decides.  Other urls are judged by their
     host: it is blocked if distrust makes up more than ``block_share`` of its
-    trust and distrust.  Seeds are the hosts of which rules allow, or block,
-    more than half of the pages, in proportion to these; a rule for a small
-    part of a host says nothing about the rest.  Hosts that no seed's influence
-    reaches are allowed, as are urls without a host.  Null urls have no host,
-    null pages no links.
+    trust and distrust.  Every host passes these on in proportion to its pages
+    that rules allow or block.  For its own other pages that start counts only if
+    rules allow, or block, more than half of the host: a rule for a small part
+    says nothing about the rest.  What comes back to a host over links to others
+    does count.  Hosts that no trust or distrust reaches are allowed, as are urls
+    without a host.  Null urls have no host, null pages no links.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
                         path_of(F.col(url_col)).alias("path"), F.col(html_col).alias("html"))
@@ -126,8 +128,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, block_share: float =
                          _first_fitting(rules, lambda r: "allow" if r.allow else "block").alias("decided"))
     seeds = judged.groupBy("host").agg(F.avg((F.coalesce("decided", F.lit("")) == "allow").cast("double")).alias("trust"),
                                        F.avg((F.coalesce("decided", F.lit("")) == "block").cast("double")).alias("distrust"))
-    ranks = spread_trust(host_links(rows), seeds.where(
-        (F.col("host") != "") & (F.greatest("trust", "distrust") > SEED_SHARE)))
+    seeds = materialize(seeds.where("host != '' and (trust > 0 or distrust > 0)"), "seeds")
+    ranks = spread_trust(host_links(rows), seeds).unionByName(
+        seeds.where(F.greatest("trust", "distrust") > OWN_SHARE)).groupBy("host").agg(
+        F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
     blocked = ranks.where(F.col("distrust") > block_share * (F.col("trust") + F.col("distrust"))).select(
         F.col("host").alias("_host"), F.lit("block").alias("by_host"))
     return judged.join(blocked, F.col("host") == F.col("_host"), "left").select(

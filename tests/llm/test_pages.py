@@ -46,6 +46,16 @@ def test_trust_reaches_every_host_however_many_seeds(spark):
     assert got["x.org"][0] == pytest.approx(x, rel=1e-5) and got["z.org"][0] == pytest.approx(x * 0.85 ** 2 * 0.9, rel=1e-5)
 
 
+def test_partly_blocked_hosts_pass_on_distrust(spark):
+    rows = [(1, "http://c.net/fr/", ""), (2, "http://c.net/en/", ""), (3, "http://c.net/de/", ""),
+            (4, "http://fan.org/", '<a href="http://c.net/fr/">x</a>'), (5, "http://d.net/es/", ""), (6, "http://d.net/fr/", ""),
+            (7, "http://d.net/en/", ""), (8, "http://other.org/", "")]
+    got = {r.page_id: r.verdict for r in link_trust.judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got[4] == "block"
+    assert got[1] == "block" and got[2] == got[3] == got[8] == "allow"
+    assert got[5] == got[6] == got[7] == "block"  # most of the host is blocked
+
+
 def test_archive_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 3)
     rows = [(i, f"http://h{i % 5}.org/{i % 7}", f"page {i % 9} é\r\n\r\n") for i in range(40)]

@@ -71,7 +71,9 @@ def store_new(store: TableStore, name: str, rows: DataFrame, parents: dict[str,
     found = check_new_rows({name: rows}, parents | stored, OPERATIONAL).collect()
     if found:
         raise ConstraintViolation(found)
-    store.append(name, rows)
+    load_no = store.next_load()
+    store.append(name, rows, load_no)
+    store.mark_complete(load_no)
     return store.read(name)
 
 

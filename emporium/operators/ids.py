@@ -69,6 +69,18 @@ def expand_copies(df: DataFrame, copies_col: str, id_col: str, chunk: int = COPY
     return small.unionByName(large)
 
 
+def keep_ids(fresh: DataFrame, stored: DataFrame, keys: Sequence[str], last_id: int, id_col: str = "id") -> DataFrame:
+    """Rebuilt rows with the ids under which their keys are stored.
+
+    Keys that are not stored are numbered after ``last_id``, in the order of
+    their ids in ``fresh``.
+    """
+    known = fresh.join(stored.select(*keys, F.col(id_col).alias("_stored")), list(keys), "left")
+    new = number_rows(known.where("_stored is null"), [id_col], "_new", start=last_id)
+    return (known.where("_stored is not null").withColumn(id_col, F.col("_stored"))
+            .unionByName(new.withColumn(id_col, F.col("_new")).drop("_new")).select(*fresh.columns))
+
+
 def max_id(df: DataFrame, id_col: str = "id") -> int:
     """The largest stored id, 0 for an empty table (a single scalar to the driver)."""
     row = df.agg(F.max(id_col).alias("m")).first()

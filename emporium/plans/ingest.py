@@ -253,19 +253,20 @@ def write_tables(customers: DataFrame, products: DataFrame, lines: DataFrame, fo
 
 def loaded_model(customer_feed: DataFrame, product_feed: DataFrame, order_feed: DataFrame,
                  folder: str | None = None) -> LoadedModel:
-    """Screen the feeds and build the nine tables, storing each result once below ``folder``.
+    """Screen the feeds and store the nine tables and the quarantine below ``folder``.
 
     The screened rows feed several tables each, and the tables feed the
     warehouse, so every stage is written once to the shared folder and read
-    back: later plans stay short and scan Parquet with pruning.
+    back: later plans stay short and scan Parquet with pruning.  Screened rows
+    hold personal data and stand apart from the tables.
     """
     spark = customer_feed.sparkSession
-    folder = folder or work_dir(spark, "model")
+    folder, scratch = folder or work_dir(spark, "model"), work_dir(spark, "screened")
     # Customer and product screening are independent; the customer side runs its own
     # rounds of jobs, so both are driven side by side.
     def screened(screen, feed, name):
         accepted, rejected = screen(feed)
-        return materialize(accepted, name, folder), rejected
+        return materialize(accepted, name, scratch), rejected
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         c_future = pool.submit(screened, screen_customers, customer_feed, "screened_customers")
@@ -274,8 +275,8 @@ def loaded_model(customer_feed: DataFrame, product_feed: DataFrame, order_feed:
         products, rejected_products = p_future.result()
     lines, rejected_lines = screen_lines(order_feed, customers, products)
     quarantine = rejected_customers.unionByName(rejected_products).unionByName(rejected_lines)
-    stored_lines = materialize_many({"screened_lines": lines, "quarantine": quarantine}, folder)
-    screened = Screened(customers, products, stored_lines["screened_lines"], stored_lines["quarantine"])
+    lines = materialize(lines, "screened_lines", scratch)
+    screened = Screened(customers, products, lines, materialize(quarantine, "quarantine", folder))
     stored = write_tables(screened.customers, screened.products, screened.lines, folder)
     return LoadedModel(stored, screened.quarantine, screened)
 

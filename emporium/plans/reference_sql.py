@@ -8,7 +8,9 @@ the code of their queries; this module only gathers them by query name.
 from __future__ import annotations
 
 from emporium.plans import normalize_jobs as nj
+from emporium.plans import as_of_reports as ar
 from emporium.plans import customers as c
+from emporium.plans import merged_customers as mc
 from emporium.plans.loaded_model_sql import loaded_model_sql
 from emporium.plans import products as p
 from emporium.plans import quality as q
@@ -35,6 +37,9 @@ def reference_sql() -> dict[str, str]:
         "product_rating_summary": p.PRODUCT_RATING_SUMMARY_SQL,
         "supplier_price_drift": p.SUPPLIER_PRICE_DRIFT_SQL,
         "review_response_time": p.REVIEW_RESPONSE_TIME_SQL,
+        "sales_as_of_order_day": ar.SALES_AS_OF_ORDER_DAY_SQL,
+        "month_end_stock_value": ar.MONTH_END_STOCK_VALUE_SQL,
+        "merge_duplicate_customers": mc.MERGE_DUPLICATE_CUSTOMERS_SQL,
         "abandoned_carts": st.ABANDONED_CARTS_SQL,
         "cart_conversion_by_month": st.CART_CONVERSION_BY_MONTH_SQL,
     }

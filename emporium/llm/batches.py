@@ -23,6 +23,17 @@ def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def set_apart(docs: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own``, and all others in one column ``rest``, where no new column can clash with them."""
+    rest = [F.col(f"`{c}`") for c in drop_columns(docs, list(own)).columns]
+    return docs.select(*own, F.struct(*(rest or [F.lit(0).alias("none")])).alias("rest"))
+
+
+def put_back(apart: DataFrame, docs: DataFrame, *own: str) -> DataFrame:
+    """The columns of ``docs`` again, from what :func:`set_apart` made of it."""
+    return apart.select(*[F.col(c) if c in own else F.col(f"rest.`{c}`").alias(c) for c in docs.columns])
+
+
 def add_text_columns(df: DataFrame, text_col: str, fields: dict[str, str],
                      make: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
     """Append columns computed from one text column; all other columns pass through as they are.

@@ -9,14 +9,14 @@ every word or n-gram they are the logarithms of each language's share.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.batches import add_text_columns, bounded_sample, fold, read_table
+from emporium.llm.batches import add_text_columns, bounded_sample, fold, put_back, read_table, set_apart
 
 UNKNOWN = "und"
 NGRAM_LENGTHS = (4, 3, 2, 1)
@@ -27,7 +27,7 @@ HELD_OUT_FOLDS, HELD_OUT = 3, 1
 # A text's certainty is that of so many of its words; the rest add no more.
 WORDS_OF_EVIDENCE = 20
 CACHED_WORDS = 400_000
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 
 
 class LanguageModel:
@@ -132,13 +132,15 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
 
 def identified_only(docs: DataFrame) -> DataFrame:
-    """The documents whose text has a letter, with their own columns; the model learns from their ``lang``.
+    """The documents whose text has a letter, with their language in ``lang`` where it was not given.
 
-    Where no ``lang`` is given the model knows no language and calls every text
-    ``und``; that alone drops no document.
+    The model learns from the languages given.  Where there are none it calls
+    every text ``und``; then ``lang`` stays null and no document with a letter goes.
     """
-    told = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
-    return identify(docs, fit(docs)).where(told).select(*docs.columns)
+    found = identify(set_apart(docs, "text", "lang"), fit(docs))
+    told = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    found = found.where(told.isNotNull() | F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", told))
+    return put_back(found, docs, "text", "lang")
 
 
 def identify_languages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emporium.llm.batches import drop_columns, read_table
+from emporium.llm.batches import drop_columns, put_back, read_table, set_apart
 from emporium.llm.words import covered, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
@@ -226,8 +226,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages removed; texts of which nothing is left go."""
-    kept = remove_repeats(docs).where("n_removed < n_words or n_words = 0")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    kept = remove_repeats(set_apart(docs, "doc_id", "text", "n_chars")).where("n_removed < n_words or n_words = 0")
+    kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return put_back(kept, docs, "doc_id", "text", "n_chars")
 
 
 def remove_repeats_job(spark: SparkSession, folder: str) -> DataFrame:

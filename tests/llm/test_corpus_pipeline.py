@@ -29,3 +29,18 @@ def test_documents_without_any_language_label_are_kept(spark):
         .write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert {r.doc_id: r.text for r in corpus_pipeline.run(spark, folder).collect()} == dict(enumerate(texts[:2]))
+
+
+def test_languages_are_filled_in_and_columns_of_any_name_are_kept(spark):
+    folder = work_dir(spark, "tables")
+    english = ["the quick brown fox jumps over a lazy dog", "the dog sleeps and the fox runs over the hill"]
+    german = ["viele kleine Wellen schlagen leise ans Ufer", "die kleinen Wellen schlagen viele Male ans Ufer"]
+    clashing = ["score", "lang_pred", "n_words", "n_removed", "kept_sha256", "rest", "fp", "text_hash", "n_hit", "none"]
+    rows = [(i, text, lang, None, 0, *[f"{c}{i}" for c in clashing]) for i, (text, lang) in enumerate(
+        [(english[0], "en"), (german[0], "de"), (english[1], None), (german[1], None), ("½ 3", None)])]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, "
+                          + ", ".join(f"{c} string" for c in clashing)).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    got = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
+    assert {i: r.lang for i, r in got.items()} == {0: "en", 1: "de", 2: "en", 3: "de"}
+    assert all(r[c] == f"{c}{i}" for i, r in got.items() for c in clashing)

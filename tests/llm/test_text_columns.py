@@ -16,7 +16,7 @@ def test_language(spark):
     model = language_id.fit(labelled)
     assert model.languages == ["de", "en"]
     rows = [("THE people", "en"), ("der Leuten", "de"), ("houses waters", "en"), ("hauses", "de"), (None, "und"), ("", "und"),
-            ("12 !?", "und")]
+            ("12 !?", "und"), ("½ ²", "und")]
     docs = spark.createDataFrame([(t, e, 7) for t, e in rows], "text string, expected string, Score int")
     got = language_id.identify(docs, model).collect()
     assert [r.lang_pred for r in got] == [e for _, e in rows]

@@ -16,7 +16,7 @@ from emporium.sources.tables import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language."""
+    """Drop documents without a letter, which are in no language; name the language of the others."""
     return language_id.identified_only(docs)
 
 

@@ -1,11 +1,17 @@
 import os
+import random
 import tempfile
 from decimal import Decimal
 
 import pytest
 
+from emporium.schemas import PRODUCT_FEED
+from emporium.session import work_dir
+from emporium.sources import csv as delimited
 from emporium.sources.csv import MissingColumns, read_order_csv, read_product_csv
 
+from tests import feeds as made_up
+
 PRODUCT_HEADER = "id,name,description,price,quantity,category,category_name,category_description,supplier," \
                  "batch_no,line_no,received_at"
 
@@ -51,3 +57,22 @@ def test_missing_column_is_rejected(spark):
     write(folder, "o.csv", "order_id,customer_id\r\n1,2\r\n")
     with pytest.raises(MissingColumns):
         read_order_csv(spark, folder)
+
+
+def test_a_large_file_is_read_by_several_tasks(spark):
+    rng = random.Random(8)
+    pieces = ["word", ", ", '"', '""', "\r\n", "\r", "\n", "é", " ", "\r\n\r\n", ";"]
+    rows = [made_up.product(i, i, name=f" {i} ", description="".join(rng.choices(pieces, k=rng.choice([1, 2, 12, 200]))))
+            for i in range(1500)]
+    feed = spark.createDataFrame(rows, PRODUCT_FEED).coalesce(1)
+    folder = work_dir(spark, "large-csv")
+    delimited.write_delimited(feed, folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        blocks = spark.read.text(folder).rdd.getNumPartitions()
+        got = read_product_csv(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert blocks > 5
+    assert sorted(got) == sorted(read_product_csv(spark, folder).collect()) == sorted(feed.collect())

@@ -48,14 +48,16 @@ def neighbour_values(df: DataFrame, key: str, order: Sequence[str], cols: Sequen
 
 
 def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
-                bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one."""
+                bucket_width: int = BUCKET_WIDTH, ties: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+
+    Rows that are equal in ``order`` follow each other by the columns ``ties``."""
     order = list(order)
     b = _bucketed(df, order, bucket_width)
     totals = b.groupBy(key, "_bucket").agg(F.sum(value).alias("_t"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, "_bucket", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(key, "_bucket").orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, 0)
     return (b.join(offsets, [key, "_bucket"])
             .withColumn(out, F.col("_off") + F.sum(value).over(within))
             .drop("_bucket", "_off"))

@@ -12,6 +12,7 @@ from emporium.plans import as_of_reports as ar
 from emporium.plans import customers as c
 from emporium.plans import merged_customers as mc
 from emporium.plans.loaded_model_sql import loaded_model_sql
+from emporium.plans import order_value as ov
 from emporium.plans import products as p
 from emporium.plans import quality as q
 from emporium.plans import stock as st
@@ -40,6 +41,9 @@ def reference_sql() -> dict[str, str]:
         "sales_as_of_order_day": ar.SALES_AS_OF_ORDER_DAY_SQL,
         "month_end_stock_value": ar.MONTH_END_STOCK_VALUE_SQL,
         "merge_duplicate_customers": mc.MERGE_DUPLICATE_CUSTOMERS_SQL,
+        "allocate_order_revenue": ov.ALLOCATE_ORDER_REVENUE_SQL,
+        "price_change_effect": ov.PRICE_CHANGE_EFFECT_SQL,
+        "order_backlog": ov.ORDER_BACKLOG_SQL,
         "abandoned_carts": st.ABANDONED_CARTS_SQL,
         "cart_conversion_by_month": st.CART_CONVERSION_BY_MONTH_SQL,
     }

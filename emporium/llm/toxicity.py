@@ -85,16 +85,21 @@ def _feature_counts(rows: DataFrame) -> DataFrame:
     return counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _train(x: np.ndarray, y: np.ndarray, swapped: np.ndarray, penalty: float) -> np.ndarray:
-    """Logistic regression with an L2 term and a penalty on ``swapped @ weights``, the changes of score."""
+def _train(x: np.ndarray, y: np.ndarray, changed: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+    """Logistic regression with an L2 term and a penalty on the changes of score that swaps cause.
+
+    ``changed`` lists the features that each swap brings in (column + 1) or
+    takes out (its negative), swap after swap; ``sizes`` says how many per swap.
+    """
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    swapped = np.hstack([swapped, np.zeros((len(swapped), 1), np.float32)])
+    swap, column, sign = np.repeat(np.arange(len(sizes)), sizes), np.abs(changed) - 1, np.sign(changed)
     share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)).astype(np.float32)
     weights, mean, square = np.zeros(x.shape[1], np.float32), 0.0, 0.0
     for step in range(1, 801):
         gradient = x.T @ (share * (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - y)) + 1e-5 * weights
-        if len(swapped):
-            gradient += penalty * 2 / len(swapped) * (swapped.T @ (swapped @ weights))
+        if len(sizes):
+            change = np.bincount(swap, sign * weights[column], len(sizes))
+            gradient += (penalty * 2 / len(sizes) * np.bincount(column, sign * change[swap], x.shape[1])).astype(np.float32)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         weights = weights - 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return weights
@@ -127,23 +132,24 @@ def fit(docs: DataFrame, labels: DataFrame, groups: list[list[str]] | None = Non
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            words = [_words(text) for text in frame["text"]]
-            yield pd.DataFrame({"label": frame["label"], "found": [active(w) for w in words],
-                                "swapped": [[active(s) for s in swaps(w, groups)] for w in words]})
-
-    examples = rows.mapInPandas(encode, "label int, found array<int>, swapped array<array<int>>").collect()
+            found, changed, sizes = [], [], []
+            for words in map(_words, frame["text"]):
+                own = set(active(words))
+                others = [set(active(other)) for other in swaps(words, groups)]
+                changes = [[i + 1 for i in other - own] + [-i - 1 for i in own - other] for other in others]
+                found.append(list(own))
+                changed.append(np.array([i for change in changes for i in change], np.int32).tobytes())
+                sizes.append(np.array([len(change) for change in changes], np.int32).tobytes())
+            yield pd.DataFrame({"label": frame["label"], "found": found, "changed": changed, "sizes": sizes})
+
+    # A swap changes a few features only, so the driver holds those and not a row per swap.
+    examples = rows.mapInPandas(encode, "label int, found array<int>, changed binary, sizes binary").collect()
     rows.unpersist()
-
-    def matrix(found: list[list[int]]) -> np.ndarray:
-        dense = np.zeros((len(found), len(names)), np.float32)
-        for row, columns in zip(dense, found):
-            row[columns] = 1
-        return dense
-
-    pairs = [(e["found"], other) for e in examples for other in e["swapped"]]
-    changes = matrix([a for a, _ in pairs]) - matrix([b for _, b in pairs])
-    weights = _train(matrix([e["found"] for e in examples]), np.array([e["label"] for e in examples], np.float32),
-                     changes, penalty)
+    present = np.zeros((len(examples), len(names)), np.float32)
+    for row, example in zip(present, examples):
+        row[example["found"]] = 1
+    changed, sizes = (np.frombuffer(b"".join([e[c] for e in examples]), np.int32) for c in ("changed", "sizes"))
+    weights = _train(present, np.array([e["label"] for e in examples], np.float32), changed, sizes, penalty)
     return ToxicityModel({name: float(w) for name, w in zip(names, weights) if abs(w) > 1e-4}, float(weights[-1]))
 
 

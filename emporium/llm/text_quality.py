@@ -104,24 +104,40 @@ def _styles(rows: DataFrame) -> np.ndarray:
     return np.array([r["style"] for r in found]).reshape(len(found), len(style("")))
 
 
-def estimate_prior(labels: DataFrame) -> float:
-    """The share of good texts among labelled ones; a default where all or none are good."""
-    share = labels.where("quality in (0, 1)").agg(F.avg("quality")).first()[0]
-    return float(share) if share and share < 1 else DEFAULT_PRIOR
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among ``unlabelled`` ones, from known good ones alone.
 
-
-def fit(docs: DataFrame, positives: DataFrame, prior: float) -> QualityModel | None:
+    A model trained on half of the rows ranks the other half.  Above any score
+    lies at least the good texts' share of the unlabelled ones, and about that
+    much where hardly any bad text scores so high.  So the share is the smallest
+    ratio of the two parts, chosen with an allowance for few rows.
+    """
+    if len(positive) < 2 or len(unlabelled) < 2:
+        return DEFAULT_PRIOR
+    model = train(positive[::2], unlabelled[::2], DEFAULT_PRIOR)
+    good, mixed = (np.sort(model.score(x[1::2])) for x in (positive, unlabelled))
+    above_good = 1 - np.arange(len(good)) / len(good)
+    above_mixed = 1 - np.searchsorted(mixed, good) / len(mixed)
+    doubt = sum([np.sqrt(np.log(4 / 0.1) / 2 / len(x)) for x in (good, mixed)])
+    best = np.argmin((above_mixed + doubt) / above_good)
+    return float(np.clip(above_mixed[best] / above_good[best], 0.01, 1))
+
+
+def fit(docs: DataFrame, positives: DataFrame, prior: float | None = None) -> QualityModel | None:
     """Learn from ``docs`` (``doc_id, text``) and the ids of trusted good ones (``positives.doc_id``).
 
     Uses about 4,000 positives and 8,000 texts of all, whatever their label.
+    ``prior``, the share of good texts among all, is estimated if not given.
     Returns None if there is no positive text.
     """
     one = F.lit(1).alias("all")
     chosen = bounded_sample(positives.where("doc_id is not null").select("doc_id", one).distinct(), "doc_id", "all",
                             SAMPLE_POSITIVE)
     positive = _styles(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
+    if not len(positive):
+        return None
     unlabelled = _styles(bounded_sample(docs.select("doc_id", "text", one), "doc_id", "all", SAMPLE_UNLABELLED))
-    return train(positive, unlabelled, prior) if len(positive) else None
+    return train(positive, unlabelled, estimate_prior(positive, unlabelled) if prior is None else prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "text") -> DataFrame:
@@ -144,7 +160,6 @@ def score_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; the labels of a quarter of them are held out from learning."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = fold("doc_id", HELD_OUT_FOLDS) == HELD_OUT
-    known = labels.where(~held_out)
-    model = fit(docs.where(~held_out), known.where("quality = 1"), estimate_prior(known))
+    model = fit(docs.where(~held_out), labels.where(~held_out & (F.col("quality") == 1)))
     return score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

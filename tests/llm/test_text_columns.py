@@ -84,6 +84,14 @@ def test_quality_from_positive_and_unlabelled_texts(spark):
     assert {r.score for r in text_quality.score_quality(docs, None).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_share_of_good_texts_needs_no_bad_labels(share):
+    rng = np.random.default_rng(6)
+    good, bad = (lambda n: rng.normal(0, 1, (n, 5))), (lambda n: rng.normal(2.5, 1, (n, 5)))
+    mixed = rng.permutation(np.concatenate((good(int(4000 * share)), bad(4000 - int(4000 * share)))))
+    assert text_quality.estimate_prior(good(2000), mixed) == pytest.approx(share, abs=0.06)
+
+
 def test_kept_hashes_are_the_rightmost_smallest():
     rng = random.Random(4)
     for size in (*range(40), 500):

@@ -2,9 +2,10 @@ from collections import Counter
 
 import pytest
 
-from emporium.plans.ingest import loaded_model
+from emporium.plans.ingest import loaded_model, screen_lines
 from emporium.plans.warehouse import build_warehouse
-from tests.feeds import customer, frames, line, product
+from emporium.sources.feeds import Feeds
+from tests.feeds import customer, frames, line, product, write_feeds
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +101,14 @@ def test_warehouse_facts(model):
     assert sorted((r.customerid, r.address) for r in wh.dim_customer.collect())[0] == (1, "1 Rue")
     months = sorted((str(r.date), r.month, r.quarter, r.year) for r in wh.dim_time.collect())
     assert months == [("2022-01-05", 1, 1, 2022), ("2022-03-01", 3, 1, 2022)]
+
+
+def test_order_lines_are_screened_once(spark):
+    folder = write_feeds(spark, [customer(1, 1)], [product(10, 1)], [line(100, 1, 10, 1), line(101, 2, 10, 2), line(100, 1, 10, 3, total_amount="9.00")])
+    feeds = Feeds(spark, folder)
+    accepted, rejected = screen_lines(feeds.orders, feeds.customers, feeds.products)
+    assert [r.line_no for r in accepted.collect()] == [1]
+    assert {(r.line_no, r.reason) for r in rejected.collect()} == {(2, "unknown_ref"), (3, "conflict")}
+    # Both read the same judged lines, not the feed with all its joins again.
+    assert set(accepted.inputFiles()) == set(rejected.inputFiles())
+    assert not any(folder in file for file in accepted.inputFiles())

@@ -62,13 +62,13 @@ def test_any_split_and_a_restart_give_the_same_stock(spark, monkeypatch, splits)
 
 
 def test_only_months_of_the_batch_are_read(spark, capsys):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # a scan keeps the length that held when it was planned
     folder = work_dir(spark, "months")
     rows = spark.createDataFrame([(1, dt.date(2022, 1, 1)), (2, dt.date(2022, 2, 1))], "line_no long, month date")
     rows.write.partitionBy("month").parquet(f"{folder}/batch_id=0")
     fresh = unseen_lines(rows.where("line_no = 2").unionByName(spark.createDataFrame([(3, dt.date(2022, 2, 1))], rows.schema)),
                          1, [folder], "month")
     assert [r.line_no for r in fresh.collect()] == [3]
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     fresh.explain()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line and "batch_id" in line]

@@ -14,13 +14,6 @@ LINES = "line_no bigint, product_id bigint, quantity bigint, received_at timesta
 COUNT = ["counted_at", "count_id", "quantity"]
 
 
-def _sold_since(lines: DataFrame, counts: DataFrame) -> DataFrame:
-    """Units per product on lines received after its count was made."""
-    made = counts.select("product_id", F.col("count.counted_at").alias("_made"))
-    return lines.join(made, "product_id").where(F.col("received_at") > F.col("_made")).groupBy("product_id").agg(
-        F.sum("quantity").alias("units"))
-
-
 def start_available_stock(counts: DataFrame, lines: DataFrame, folder: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep one row per product: its latest count and the units ordered since, below ``folder``.
@@ -30,19 +23,21 @@ def start_available_stock(counts: DataFrame, lines: DataFrame, folder: str, chec
     it names.  Only where a newer count has come are stored lines read again, from
     the month of that count on.  A replayed micro-batch writes the same again.
     """
-    both = counts.withColumn("_count", F.lit(True)).unionByName(lines.withColumn("_count", F.lit(False)), allowMissingColumns=True)
+    made = counts.where("quantity is not null").select("product_id", *COUNT, F.lit(True).alias("_count"))
+    ordered = typed_lines(lines).select("line_no", "product_id", "quantity", "received_at", F.lit(False).alias("_count"))
+    both = made.unionByName(ordered, allowMissingColumns=True)
     lines_path = f"{folder}/lines"
     store = batch_folder_writer(lines_path, "landing_month")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        arrived = typed_lines(batch.where("not _count")).withColumn("landing_month", landing_month())
+        arrived = batch.where("not _count").withColumn("landing_month", landing_month())
         arrived = unseen_lines(arrived, batch_id, [lines_path], "landing_month")
         store(arrived.select("line_no", "product_id", "quantity", "received_at", "landing_month"), batch_id)
         stored_lines = spark.read.schema(f"{LINES}, batch_id bigint").parquet(lines_path).where(F.col("batch_id") <= batch_id)
-        new_lines = stored_lines.where(F.col("batch_id") == batch_id)
-        latest = batch.where("_count and quantity is not null").groupBy("product_id").agg(F.max(F.struct(*COUNT)).alias("count"))
+        is_new = F.col("batch_id") == batch_id
+        latest = batch.where("_count").groupBy("product_id").agg(F.max(F.struct(*COUNT)).alias("count"))
 
         def combine(stored: DataFrame | None, touched: DataFrame) -> DataFrame:
             if stored is None:
@@ -52,14 +47,15 @@ def start_available_stock(counts: DataFrame, lines: DataFrame, folder: str, chec
                 F.max("count").alias("count"), F.max("_before").alias("_before"), F.max("sold_since").alias("sold_since")).persist()
             recounted = ~F.col("count").eqNullSafe(F.col("_before"))
             since = rows.where(recounted).agg(F.trunc(F.min("count.counted_at"), "month")).first()[0]
-            sold = _sold_since(new_lines, rows.where(~recounted))
-            if since is not None:
-                sold = sold.unionByName(_sold_since(stored_lines.where(F.col("landing_month") >= F.lit(since)), rows.where(recounted)))
+            read = stored_lines.where(is_new if since is None else is_new | (F.col("landing_month") >= F.lit(since)))
+            counted = rows.select("product_id", F.col("count.counted_at").alias("_made"), recounted.alias("_recounted"))
+            sold = read.join(counted, "product_id").where((F.col("received_at") > F.col("_made")) & (is_new | F.col("_recounted"))).groupBy(
+                "product_id").agg(F.sum("quantity").alias("units"))
             kept = F.when(recounted, F.lit(0)).otherwise(F.coalesce("sold_since", F.lit(0)))
             return rows.join(sold, "product_id", "left").select(
                 "product_id", "count", (kept + F.coalesce("units", F.lit(0))).cast("bigint").alias("sold_since"))
 
-        named = new_lines.select("product_id").distinct().unionByName(latest, allowMissingColumns=True)
+        named = stored_lines.where(is_new).select("product_id").distinct().unionByName(latest, allowMissingColumns=True)
         KeyedTable(spark, f"{folder}/stock", ["product_id"]).merge(named, batch_id + 1, combine)
         batch.unpersist()
 

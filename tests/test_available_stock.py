@@ -11,6 +11,7 @@ from emporium.session import work_dir
 from emporium.sources.keyed import KeyedTable
 from emporium.streaming import stock
 from emporium.streaming.orders import unseen_lines
+from emporium.streaming.sinks import batch_folder_writer
 
 from tests import feeds as made_up
 
@@ -61,6 +62,14 @@ def test_any_split_and_a_restart_give_the_same_stock(spark, monkeypatch, splits)
     assert len(got) == len({r.product_id for r in got}) and {tuple(r) for r in got} == expected(counts, lines)
 
 
+def test_all_tasks_write_a_month_that_fills_the_batch(spark):
+    folder = work_dir(spark, "one-month")
+    rows = spark.range(0, 400, 1, 4).selectExpr("id as line_no", "date'2022-01-01' as month")
+    batch_folder_writer(folder, "month")(rows, 0)
+    stored = spark.read.parquet(folder)
+    assert len(stored.inputFiles()) == 4 and stored.count() == 400
+
+
 def test_only_months_of_the_batch_are_read(spark, capsys):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # a scan keeps the length that held when it was planned
     folder = work_dir(spark, "months")

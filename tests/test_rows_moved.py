@@ -22,6 +22,15 @@ def test_lines_are_stored_once_and_each_gets_its_reason(spark, monkeypatch):
     assert stored == ["judged"]
 
 
+def test_numbering_gathers_the_copies_of_lines_once(spark):
+    lines = feeds.frames(spark, [feeds.customer(1, 1)], [feeds.product(5, 1)], [feeds.line(10, 1, 5, 1)] * 3)[2]
+    table = normalize.orderdetail_table(lines)
+    assert sorted(r.id for r in table.collect()) == [1, 2, 3]
+    numbered = normalize.number_rows(normalize.collapse_copies(lines, "_copies"), normalize.ORDER, copies_col="_copies",
+                                     counted=lines)
+    assert sum("Exchange hashpartitioning(" in line and "total_amount" in line for line in plan(numbered)) == 1
+
+
 def test_sales_lines_are_not_dealt_out_by_customer(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     tables = normalize.normalize(*feeds.frames(spark, [feeds.customer(1, 1)], [feeds.product(5, 1)], [feeds.line(10, 1, 5, 1)]))

@@ -1,7 +1,10 @@
 """Large tables are dealt out and stored no more often than the job needs."""
 
-from emporium.plans import ingest, normalize, warehouse
+from pyspark.sql import functions as F
+
+from emporium.plans import baskets, ingest, normalize, warehouse
 from tests import feeds
+from tests.test_graph_baskets import facts, random_baskets
 
 
 def plan(df) -> list[str]:
@@ -37,3 +40,14 @@ def test_sales_lines_are_not_dealt_out_by_customer(spark):
     joins = [line for line in plan(warehouse.sales_extract(tables)) if "SortMergeJoin" in line]
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "order_id" in joins[0]
+
+
+def test_only_frequent_products_are_gathered_by_order(spark, monkeypatch):
+    stored = {}
+    real = baskets.materialize
+    monkeypatch.setattr(baskets, "materialize", lambda df, name, *folder: stored.setdefault(name, real(df, name, *folder)))
+    rows = facts(spark, {order: [1, 100 + order] for order in range(10)} | {10: [1, 2], 11: [1, 2], 12: [3]})
+    got = {tuple(r["items"]): r.orders for r in baskets.frequent_itemsets(rows, 0.15).collect()}
+    assert got == {(1,): 12, (2,): 2, (1, 2): 2}
+    gathered = stored["frequent-baskets"].select(F.explode("items")).distinct().collect()
+    assert {r[0] for r in gathered} == {1, 2}

@@ -51,3 +51,14 @@ def test_only_frequent_products_are_gathered_by_order(spark, monkeypatch):
     assert got == {(1,): 12, (2,): 2, (1, 2): 2}
     gathered = stored["frequent-baskets"].select(F.explode("items")).distinct().collect()
     assert {r[0] for r in gathered} == {1, 2}
+
+
+def test_links_to_one_product_stand_together(spark, monkeypatch):
+    stored = {}
+    real = baskets.materialize
+    monkeypatch.setattr(baskets, "materialize", lambda df, name, *folder: stored.setdefault(name, real(df, name, *folder)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    baskets.copurchase_rank(facts(spark, random_baskets()), tol=1e-3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    placed = stored["edges"].select("dst", F.input_file_name().alias("file")).distinct()
+    assert placed.count() == placed.select("dst").distinct().count() > 1

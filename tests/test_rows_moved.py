@@ -11,18 +11,18 @@ def plan(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
-def test_lines_are_stored_once_and_each_gets_its_reason(spark, monkeypatch):
-    stored = []
-    monkeypatch.setattr(ingest, "materialize", lambda df, name, *folder: stored.append(name) or df)
+def test_judged_lines_are_not_stored_again(spark, monkeypatch):
+    stored, real = [], ingest.materialize
+    monkeypatch.setattr(ingest, "materialize", lambda df, name, *folder: stored.append(name) or real(df, name, *folder))
     customers, products, lines = feeds.frames(  # Made-up orders: a known and an unknown second customer.
         spark, [feeds.customer(1, 1), feeds.customer(2, 2)], [feeds.product(5, 1)],
         [feeds.line(10, 9, 5, 1), feeds.line(10, 1, 5, 2), feeds.line(10, 2, 5, 3), feeds.line(10, 1, 5, 4, total_amount="11.00"),
          feeds.line(11, 9, 5, 5), feeds.line(12, 1, 6, 6), feeds.line(12, 2, 5, 7), feeds.line(12, None, 5, 8)])
-    accepted, rejected = ingest.screen_lines(lines, customers, products)
-    assert sorted(r.line_no for r in accepted.collect()) == [2, 7]
-    assert {r.line_no: r.reason for r in rejected.collect()} == {
+    model = ingest.loaded_model(customers, products, lines)
+    assert sorted(r.line_no for r in model.screened.lines.collect()) == [2, 7]
+    assert {r.line_no: r.reason for r in model.quarantine.collect()} == {
         1: "unknown_ref", 3: "conflict", 4: "conflict", 5: "unknown_ref", 6: "unknown_ref", 8: "missing"}
-    assert stored == ["judged"]
+    assert "judged" in stored and "screened_lines" not in stored
 
 
 def test_numbering_gathers_the_copies_of_lines_once(spark):

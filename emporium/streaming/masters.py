@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporium.operators.upsert import upsert_latest
 from emporium.sources.keyed import KeyedTable
+from emporium.streaming.sinks import state_per_core
 
 CUSTOMER_COLUMNS = ["id", "firstname", "lastname", "birthdate", "email", "phone", "createdate", "address", "city",
                     "country", "postal", "batch_no", "line_no"]
@@ -25,8 +26,9 @@ def _start_upsert(stream: DataFrame, rows, keys, order, table_dir: str, checkpoi
         KeyedTable(batch.sparkSession, table_dir, keys).merge(
             rows(batch), batch_id + 1, lambda stored, new: upsert_latest(stored, new, keys, order))
 
-    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    with state_per_core(stream.sparkSession):
+        return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def start_inventory_upsert(stream: DataFrame, table_dir: str, checkpoint: str,

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporium.sources.keyed import KeyedTable
 from emporium.streaming.orders import landing_month, typed_lines, unseen_lines
-from emporium.streaming.sinks import batch_folder_writer
+from emporium.streaming.sinks import batch_folder_writer, state_per_core
 
 LINES = "line_no bigint, product_id bigint, quantity bigint, received_at timestamp_ntz, landing_month date"
 COUNT = ["counted_at", "count_id", "quantity"]
@@ -59,8 +59,9 @@ def start_available_stock(counts: DataFrame, lines: DataFrame, folder: str, chec
         KeyedTable(spark, f"{folder}/stock", ["product_id"]).merge(named, batch_id + 1, combine)
         batch.unpersist()
 
-    return (both.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    with state_per_core(both.sparkSession):
+        return (both.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_available_stock(spark: SparkSession, folder: str) -> DataFrame:

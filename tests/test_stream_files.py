@@ -5,15 +5,16 @@ from decimal import Decimal
 
 import pytest
 
-from emporium.schemas import INVENTORY_FEED, ORDER_FEED
+from emporium.schemas import CUSTOMER_FEED, INVENTORY_FEED, ORDER_FEED
 from emporium.session import work_dir
 from emporium.streaming import masters, orders
 
 NOON = dt.datetime(2022, 1, 5, 12)
-# Made-up rows: 300 lines and 300 counts.
+# Made-up rows: 300 lines, 300 counts and 300 customers.
 LINES = [dict(order_id=i, customer_id=i, product_id=5, order_date=f"2022-01-{i % 28 + 1:02d}", quantity=1, total_amount=Decimal("9.00"),
               batch_no=0, line_no=i, received_at=NOON) for i in range(300)]
 COUNTS = [dict(count_id=i, product_id=i, quantity=1, counted_at=NOON, received_at=NOON) for i in range(300)]
+CUSTOMERS = [dict(id=i, firstname="A", batch_no=0, line_no=i, received_at=NOON) for i in range(300)]
 
 
 @pytest.fixture
@@ -45,3 +46,10 @@ def test_stock_is_kept_in_few_buckets(many_partitions):
         return masters.start_inventory_upsert(stream, f"{folder}/out", f"{folder}/checkpoint")
     cores = many_partitions.sparkContext.defaultParallelism
     assert files_written(many_partitions, COUNTS, INVENTORY_FEED, start, "out/rows") <= cores
+
+
+def test_customers_are_kept_in_few_buckets(many_partitions):
+    def start(stream, folder):
+        return masters.start_customer_merge(stream, f"{folder}/out", f"{folder}/checkpoint")
+    cores = many_partitions.sparkContext.defaultParallelism
+    assert files_written(many_partitions, CUSTOMERS, CUSTOMER_FEED, start, "out/rows") <= cores

@@ -53,3 +53,17 @@ def test_customers_are_kept_in_few_buckets(many_partitions):
         return masters.start_customer_merge(stream, f"{folder}/out", f"{folder}/checkpoint")
     cores = many_partitions.sparkContext.defaultParallelism
     assert files_written(many_partitions, CUSTOMERS, CUSTOMER_FEED, start, "out/rows") <= cores
+
+
+def test_daily_orders_are_dealt_out_per_core(many_partitions, monkeypatch):
+    dealt, real = [], orders.unseen_lines
+
+    def noted(batch, *rest):
+        dealt.append(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return real(batch, *rest)
+    monkeypatch.setattr(orders, "unseen_lines", noted)
+
+    def start(stream, folder):
+        return orders.start_daily_orders(stream, f"{folder}/out", f"{folder}/checkpoint")
+    files_written(many_partitions, LINES, ORDER_FEED, start, "out/daily")
+    assert dealt == [many_partitions.sparkContext.defaultParallelism]

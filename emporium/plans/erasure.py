@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from emporium.operators.ids import keep_ids, max_id
 from emporium.operators.integrity import ConstraintViolation, check_tables
-from emporium.plans.built import built_warehouse
-from emporium.plans.withdrawal import store_shop
+from emporium.plans.withdrawal import load_shop
 from emporium.schemas import OPERATIONAL, WAREHOUSE
 from emporium.session import work_dir
+from emporium.sources.feeds import Feeds
 from emporium.sources.store import TableStore
 from emporium.sources.tables import materialize, materialize_many
 
@@ -76,5 +76,5 @@ def erase_inactive(store: TableStore, days: int = 730) -> tuple[DataFrame, list[
 def erase_inactive_customers_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store the loaded tables, then erase customers inactive for two years."""
     store = TableStore(spark, work_dir(spark, "shop"))
-    store_shop(*built_warehouse(spark, feed_dir), store)
+    load_shop(Feeds(spark, feed_dir), store)
     return erase_inactive(store)[0]

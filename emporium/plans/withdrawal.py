@@ -25,8 +25,7 @@ from emporium.operators.ids import expand_copies, keep_ids, max_id, number_rows
 from emporium.operators.integrity import ConstraintViolation, check_tables
 from emporium.operators.ordering import collapse_copies, first_per_key
 from emporium.plans import warehouse as wh
-from emporium.plans.built import built_warehouse
-from emporium.plans.ingest import LoadedModel, screen_customers, screen_lines, screen_products
+from emporium.plans.ingest import LoadedModel, loaded_model_from_feeds, screen_customers, screen_lines, screen_products
 from emporium.plans.normalize import (ORDER, Operational, address_table, category_table, city_table, country_table,
                                       customer_table, orders_table, orderdetail_table, product_table, supplier_table)
 from emporium.schemas import (CUSTOMER_FEED, INGEST_TABLES, INGEST_WAVES, OPERATIONAL, WAREHOUSE, WAREHOUSE_TABLES,
@@ -45,6 +44,15 @@ def store_shop(model: LoadedModel, warehouse: wh.Warehouse, store: TableStore) -
                   [*INGEST_WAVES, ["quarantine"], *WAREHOUSE_WAVES])
 
 
+def load_shop(feeds: Feeds, store: TableStore) -> None:
+    """Load the feeds into one store: the tables, the quarantine and the star schema are written right where it keeps them."""
+    load_no = store.next_load()
+    model = loaded_model_from_feeds(feeds, store.folder(load_no))
+    store.adopt([*INGEST_TABLES, "quarantine"], load_no)
+    store.append_in_waves(wh.build_warehouse(model.tables).tables(), WAREHOUSE_WAVES, load_no)
+    store.mark_complete(load_no, replace=True)
+
+
 def _linked_customers(customers: DataFrame, out: F.Column) -> DataFrame:
     """Ids whose first row is withdrawn, and those that share an e-mail or phone with them over any chain."""
     firsts = first_per_key(customers, ["id"], ORDER, ["email", "phone"])
@@ -175,9 +183,8 @@ def withdraw(customers: DataFrame, products: DataFrame, lines: DataFrame, store:
 
 def withdraw_delivery_job(spark: SparkSession, feed_dir: str, batch_no: int = 100) -> DataFrame:
     """Store the loaded tables, withdraw one delivery, and count the rows of each table."""
-    store = TableStore(spark, work_dir(spark, "shop"))
-    store_shop(*built_warehouse(spark, feed_dir), store)
-    feeds = Feeds(spark, feed_dir)
+    store, feeds = TableStore(spark, work_dir(spark, "shop")), Feeds(spark, feed_dir)
+    load_shop(feeds, store)
     withdraw(feeds.customers, feeds.products, feeds.orders, store, batch_no)
     counts = store.counts([*INGEST_TABLES, *WAREHOUSE_TABLES])
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")

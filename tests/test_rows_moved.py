@@ -3,6 +3,9 @@
 from pyspark.sql import functions as F
 
 from emporium.plans import baskets, ingest, normalize, warehouse
+from emporium.plans.erasure import erase_inactive_customers_job
+from emporium.session import work_dir
+from emporium.sources.store import TableStore
 from tests import feeds
 from tests.test_graph_baskets import facts, random_baskets
 
@@ -62,3 +65,10 @@ def test_links_to_one_product_stand_together(spark, monkeypatch):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     placed = stored["edges"].select("dst", F.input_file_name().alias("file")).distinct()
     assert placed.count() == placed.select("dst").distinct().count() > 1
+
+
+def test_loaded_tables_are_not_copied_before_erasure(spark, sf0001, monkeypatch):
+    copied, append = [], TableStore.append
+    monkeypatch.setattr(TableStore, "append", lambda self, name, df, load_no: copied.append(name) or append(self, name, df, load_no))
+    erase_inactive_customers_job(spark, sf0001)
+    assert "customer" in copied and "orderdetail" not in copied

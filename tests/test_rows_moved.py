@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from emporium.plans import baskets, ingest, normalize, warehouse
 from emporium.plans.erasure import erase_inactive_customers_job
+from emporium.plans.loads import load_warehouse
 from emporium.session import work_dir
 from emporium.sources.store import TableStore
 from tests import feeds
@@ -72,3 +73,13 @@ def test_loaded_tables_are_not_copied_before_erasure(spark, sf0001, monkeypatch)
     monkeypatch.setattr(TableStore, "append", lambda self, name, df, load_no: copied.append(name) or append(self, name, df, load_no))
     erase_inactive_customers_job(spark, sf0001)
     assert "customer" in copied and "orderdetail" not in copied
+
+
+def test_lines_of_stored_sales_are_not_joined_again(spark, monkeypatch):
+    tables = normalize.normalize(*feeds.frames(spark, [feeds.customer(1, 1)], [feeds.product(5, 1)], [feeds.line(10, 1, 5, 1)]))
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    assert load_warehouse(tables, store)["fact_sales"] == 1
+    joined, real = [], warehouse.sales_extract
+    monkeypatch.setattr(warehouse, "sales_extract", lambda model: joined.append(model.orderdetail.count()) or real(model))
+    assert load_warehouse(tables, store)["fact_sales"] == 0
+    assert joined[-1] == 0
